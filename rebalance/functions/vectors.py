@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 INF = float("inf")
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_finite(c: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite number.
 
@@ -47,12 +52,12 @@ def scalar_vector(cols: Sequence[str]) -> Column:
     Adding ``0.0`` maps ``-0.0`` to ``0.0`` and leaves every other value as it
     is, so equal points compare equal when grouped.
     """
-    return F.array(*[(F.col(c).cast("double") + F.lit(0.0)) for c in cols])
+    return F.array(*[(column(c).cast("double") + F.lit(0.0)) for c in cols])
 
 
 def array_vector(col: str) -> Column:
     """``array<double>`` of a numeric array column; ``-0.0`` folded into ``0.0``."""
-    return F.transform(F.col(col), lambda v: v.cast("double") + F.lit(0.0))
+    return F.transform(column(col), lambda v: v.cast("double") + F.lit(0.0))
 
 
 def squared_distance(a: Column, b: Column, size: int) -> Column:

@@ -39,8 +39,9 @@ from pyspark.sql import functions as F
 from rebalance.functions.vectors import euclidean
 from rebalance.operators.prepare import COPY, GROUP, ID, VEC
 from rebalance.operators.tiles import PAIR_SCHEMA, cross_tile_kernel, self_tile_kernel
+from rebalance.session import materialize
 
-DEFAULT_TILE_ROWS = 2048
+DEFAULT_TILE_ROWS = 1024
 # Upper limit on quantile buckets per group along the projection coordinate.
 MAX_BUCKETS = 1024
 
@@ -49,23 +50,34 @@ MAX_BUCKETS = 1024
 # --------------------------------------------------------------------------
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate table; lineage still rebuilds a lost block."""
-    return df.persist()
-
-
 def _vector_size(points: DataFrame) -> int:
     row = points.agg(F.max(F.size(VEC)).alias("d")).first()
     return int(row["d"] or 0)
 
 
-def _projection_coordinate(points: DataFrame, d: int) -> int:
-    """The coordinate with the largest standard deviation (0 if all equal)."""
-    if d <= 1:
-        return 0
-    stats = points.agg(*[F.stddev_pop(F.col(VEC)[j]).alias(f"s{j}") for j in range(d)]).first()
-    spreads = [float(stats[f"s{j}"] or 0.0) for j in range(d)]
-    return int(np.argmax(spreads))
+def _layout(points: DataFrame, d: int) -> tuple[int, int]:
+    """The largest group's number of points, and the coordinate of widest spread.
+
+    One job: per-group counts and per-coordinate moments, then their totals.
+    """
+    moments = []
+    for j in range(d if d > 1 else 0):
+        x = F.col(VEC)[j]
+        moments += [F.sum(x).alias(f"s{j}"), F.sum(x * x).alias(f"q{j}")]
+    per_group = points.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_nd"), *moments)
+    totals = per_group.agg(
+        F.max("_nd").alias("max_nd"),
+        F.sum("_nd").alias("n"),
+        *[F.sum(f"{m}{j}").alias(f"{m}{j}") for j in range(d if d > 1 else 0) for m in ("s", "q")],
+    ).first()
+    max_nd, n = int(totals["max_nd"] or 0), int(totals["n"] or 0)
+    if d <= 1 or n == 0:
+        return max_nd, 0
+    spreads = []
+    for j in range(d):
+        mean = float(totals[f"s{j}"]) / n
+        spreads.append(float(totals[f"q{j}"]) / n - mean * mean)
+    return max_nd, int(np.argmax(spreads))
 
 
 def _bucket_of(splits: str, value: F.Column) -> F.Column:
@@ -79,6 +91,7 @@ def vector_knn(
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
     neighbouring_buckets: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """k nearest other distinct points of every seed point.
 
@@ -88,12 +101,10 @@ def vector_knn(
     ``neighbouring_buckets = b`` it is approximate and visits only the seed's
     own bucket and ``b`` buckets on each side.
     """
-    d = _vector_size(distinct)
-    j = _projection_coordinate(distinct, d)
+    d = size if size is not None else _vector_size(distinct)
+    max_nd, j = _layout(distinct, d)
     pts = distinct.withColumn("_p", F.col(VEC)[j])
-
     sizes = pts.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_nd"))
-    max_nd = sizes.agg(F.max("_nd")).first()[0] or 0
     n_buckets = int(min(MAX_BUCKETS, max(1, math.ceil(max_nd / tile_rows))))
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -107,7 +118,7 @@ def vector_knn(
     bucketed = pts.join(splits, GROUP).withColumn("_b", _bucket_of("_splits", F.col("_p")))
     bucket_sizes = bucketed.groupBy(GROUP, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     bucket_sizes = bucket_sizes.withColumn("_parts", F.ceil(F.col("_nb") / F.lit(tile_rows)).cast("int"))
-    tiles = _persist(
+    tiles = materialize(
         bucketed.join(bucket_sizes, [GROUP, "_b"])
         .withColumn("_t", F.pmod(F.xxhash64(ID, COPY), F.col("_parts")).cast("int"))
         .select(GROUP, ID, COPY, VEC, "_seed", "_p", "_b", "_t", "_splits")
@@ -119,7 +130,7 @@ def vector_knn(
         own.groupBy(GROUP, "_b", "_t")
         .applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
     )
-    first = _persist(first)
+    first = materialize(first)
 
     # Upper bound on each seed's k-th distance; infinite if its tile had too few points.
     bound = first.groupBy(GROUP, "s_id", "s_copy").agg(
@@ -174,6 +185,7 @@ def knn(
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
     neighbouring_buckets: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """k nearest other occurrences of each seed occurrence, ranked.
 
@@ -186,16 +198,16 @@ def knn(
         raise ValueError("k must be at least 1")
     if "_seed" not in points.columns:
         points = points.withColumn("_seed", F.lit(True))
-    points = _persist(points.select(GROUP, ID, COPY, VEC, F.col("_seed").cast("boolean").alias("_seed")))
+    points = points.select(GROUP, ID, COPY, VEC, F.col("_seed").cast("boolean").alias("_seed"))
 
     # Distinct vectors, named by their smallest occurrence key.
     distinct = points.groupBy(GROUP, VEC).agg(
         F.min(F.struct(ID, COPY)).alias("_key"), F.max("_seed").alias("_seed")
     )
-    distinct = _persist(
+    distinct = materialize(
         distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed")
     )
-    near = vector_knn(distinct, k, tile_rows, band, neighbouring_buckets)
+    near = vector_knn(distinct, k, tile_rows, band, neighbouring_buckets, size)
 
     # Up to k + 1 occurrences of each vector with the smallest keys: enough to
     # fill any neighbour list from that vector, whatever its number of copies.

@@ -22,6 +22,7 @@ from rebalance.functions.vectors import (
     all_finite,
     array_all_finite,
     array_vector,
+    column,
     is_finite,
     scalar_vector,
 )
@@ -55,7 +56,7 @@ def to_double(df: DataFrame, name: str) -> Column:
     seconds and strings are parsed, malformed text giving null.
     """
     dtype = df.schema[name].dataType
-    c = F.col(name)
+    c = column(name)
     if isinstance(dtype, (T.NumericType, T.BooleanType)):
         return c.cast("double")
     if isinstance(dtype, T.StringType):
@@ -115,15 +116,15 @@ def prepare(df: DataFrame, spec: TableSpec) -> DataFrame:
     One output row per input row. Values are not scaled.
     """
     spec = spec.resolve(df)
-    cols: list[Column] = [F.col(c) for c in spec.keep]
+    cols: list[Column] = [column(c) for c in spec.keep]
     if spec.id_col:
-        cols.append(F.col(spec.id_col))
+        cols.append(column(spec.id_col))
     cols.append(to_double(df, spec.label_col).alias(spec.label_col))
     if spec.vector_col is not None:
         dtype = df.schema[spec.vector_col].dataType
         if not (isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.NumericType)):
             raise TypeError(f"column {spec.vector_col!r} must be a numeric array")
-        cols.append(F.transform(F.col(spec.vector_col), lambda v: v.cast("double")).alias(spec.vector_col))
+        cols.append(F.transform(column(spec.vector_col), lambda v: v.cast("double")).alias(spec.vector_col))
     else:
         cols += [to_double(df, c).alias(c) for c in spec.feature_names]
     return df.select(*cols)
@@ -136,7 +137,7 @@ def label_first(df: DataFrame, label_col: str, features: Sequence[str] | None =
 
 
 def is_minority(spec: TableSpec) -> Column:
-    return F.coalesce(F.col(spec.label_col) == F.lit(float(spec.minority)), F.lit(False))
+    return F.coalesce(column(spec.label_col) == F.lit(float(spec.minority)), F.lit(False))
 
 
 def minority_filter(prepared: DataFrame, spec: TableSpec) -> DataFrame:
@@ -149,15 +150,15 @@ def usable_condition(spec: TableSpec, vector_size: int | None = None) -> Column:
     if spec.vector_col is not None:
         if vector_size is None:
             raise ValueError("vector_size is needed for an array feature")
-        ok = array_all_finite(F.col(spec.vector_col), vector_size)
+        ok = array_all_finite(column(spec.vector_col), vector_size)
     else:
-        ok = all_finite([F.col(c) for c in spec.feature_names])
+        ok = all_finite([column(c) for c in spec.feature_names])
     return is_minority(spec) & ok
 
 
 def bad_feature_names(spec: TableSpec) -> Column:
     """Names of the features that are null, NaN or infinite, in feature order."""
-    flags = [F.when(~is_finite(F.col(c)), F.lit(c)) for c in spec.feature_names]
+    flags = [F.when(~is_finite(column(c)), F.lit(c)) for c in spec.feature_names]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
@@ -167,14 +168,14 @@ def minority_validation(prepared: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.id_col:
         raise ValueError("minority_validation needs an id column")
     feats = spec.feature_names
-    flags = [F.max(F.when(~is_finite(F.col(c)), 1).otherwise(0)).alias(f"_bad{j}") for j, c in enumerate(feats)]
-    per_id = minority_filter(prepared, spec).groupBy(spec.id_col).agg(F.count(F.lit(1)).alias("n_rows"), *flags)
+    flags = [F.max(F.when(~is_finite(column(c)), 1).otherwise(0)).alias(f"_bad{j}") for j, c in enumerate(feats)]
+    per_id = minority_filter(prepared, spec).groupBy(column(spec.id_col)).agg(F.count(F.lit(1)).alias("n_rows"), *flags)
     names = F.filter(
         F.array(*[F.when(F.col(f"_bad{j}") == 1, F.lit(c)) for j, c in enumerate(feats)]),
         lambda x: x.isNotNull(),
     )
     return (
-        per_id.select(F.col(spec.id_col), names.alias("bad_features"), F.col("n_rows"))
+        per_id.select(column(spec.id_col), names.alias("bad_features"), F.col("n_rows"))
         .filter(F.size("bad_features") > 0)
     )
 
@@ -189,8 +190,8 @@ def vector_column(spec: TableSpec) -> Column:
 def row_id(spec: TableSpec) -> Column:
     """The id used to name occurrences: the id column, or a hash of the features."""
     if spec.id_col:
-        return F.col(spec.id_col).cast("bigint")
-    return F.xxhash64(*[F.col(c) for c in spec.feature_names])
+        return column(spec.id_col).cast("bigint")
+    return F.xxhash64(*[column(c) for c in spec.feature_names])
 
 
 def occurrences(usable: DataFrame, spec: TableSpec, group: Column | None = None) -> DataFrame:

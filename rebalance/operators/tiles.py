@@ -57,37 +57,44 @@ def local_topk(
     c_id: np.ndarray,
     c_copy: np.ndarray,
     exclude_same_key: bool,
-    block_cells: int = 4_000_000,
+    block_cells: int = 262_144,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Indices (seed row, candidate row) and distances of each seed's k nearest.
 
     Squared differences are added one feature at a time, left to right, which
     is the same order, and so the same rounding, as a fold in SQL. Among equal
-    distances the smaller candidate key wins.
+    distances the smaller candidate key wins. Seeds are processed in blocks of
+    about ``block_cells`` distances, computed in place to stay in cache.
     """
     n_s, n_c = seeds.shape[0], cands.shape[0]
-    out_r, out_c, out_d = [], [], []
+    empty = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     if n_s == 0 or n_c == 0 or k <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return empty
     d = seeds.shape[1]
-    step = max(1, block_cells // max(1, n_c))
+    seeds_t = np.ascontiguousarray(seeds.T)
+    cands_t = np.ascontiguousarray(cands.T)
+    kk = min(k, n_c)
+    step = max(1, block_cells // n_c)
+    out_r, out_c, out_d = [], [], []
     for start in range(0, n_s, step):
         stop = min(n_s, start + step)
-        x = seeds[start:stop]
-        acc = np.zeros((stop - start, n_c))
-        for j in range(d):
-            diff = x[:, j][:, None] - cands[:, j][None, :]
-            acc += diff * diff
-        dist = np.sqrt(acc)
+        dist = np.empty((stop - start, n_c))
+        diff = np.empty_like(dist)
+        np.subtract(seeds_t[0, start:stop, None], cands_t[0][None, :], out=dist)
+        np.multiply(dist, dist, out=dist)
+        for j in range(1, d):
+            np.subtract(seeds_t[j, start:stop, None], cands_t[j][None, :], out=diff)
+            np.multiply(diff, diff, out=diff)
+            np.add(dist, diff, out=dist)
+        np.sqrt(dist, out=dist)
         if exclude_same_key:
-            same = (s_id[start:stop][:, None] == c_id[None, :]) & (s_copy[start:stop][:, None] == c_copy[None, :])
+            same = (s_id[start:stop, None] == c_id[None, :]) & (s_copy[start:stop, None] == c_copy[None, :])
             dist[same] = np.inf
-        kk = min(k, n_c)
         if kk < n_c:
             kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
             rows, cols = np.nonzero(dist <= kth[:, None])
         else:
-            rows, cols = np.nonzero(np.ones_like(dist, dtype=bool))
+            rows, cols = np.nonzero(np.ones(dist.shape, dtype=bool))
         vals = dist[rows, cols]
         finite = np.isfinite(vals)
         rows, cols, vals = rows[finite], cols[finite], vals[finite]
@@ -102,7 +109,7 @@ def local_topk(
             out_c.append(cols[keep])
             out_d.append(vals[keep])
     if not out_r:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return empty
     return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
 
 

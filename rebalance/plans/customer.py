@@ -34,7 +34,7 @@ from rebalance.operators.prepare import (
     usable_condition,
 )
 from rebalance.plans.oversample import Options, Oversampler
-from rebalance.session import checkpoint_dir
+from rebalance.session import checkpoint_dir, materialize
 from rebalance.sources.csv import read_csv, write_csv
 from rebalance.sources.tables import read_table
 
@@ -112,7 +112,8 @@ def minority_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return occurrences_of(_usable(spark, tables_dir), SPEC)
+    """Usable minority occurrences, computed once for the searches that reuse them."""
+    return materialize(occurrences_of(_usable(spark, tables_dir), SPEC))
 
 
 def seed_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
@@ -197,7 +198,7 @@ def _named_pairs(df: DataFrame, with_rank: bool = True) -> DataFrame:
 
 def knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Exact k nearest usable minority occurrences of every usable occurrence."""
-    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k))
+    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, size=len(FEATURES)))
 
 
 def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -207,7 +208,7 @@ def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     unless a nearer point sits more than one bucket away along the main
     coordinate.
     """
-    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, neighbouring_buckets=1))
+    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, neighbouring_buckets=1, size=len(FEATURES)))
 
 
 def pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +218,7 @@ def pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of each occurrence's nearest-neighbour distance."""
-    nearest = nb.knn(_occurrences(spark, tables_dir), 1)
+    nearest = nb.knn(_occurrences(spark, tables_dir), 1, size=len(FEATURES))
     qs = [0.5, 0.9, 0.99]
     row = nearest.agg(F.percentile_approx("_dist", qs, 10_000).alias("_q"))
     return row.select(

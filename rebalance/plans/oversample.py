@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebalance.functions.draws import uniform, uniform_int
-from rebalance.functions.vectors import interpolate_array, interpolate_scalars
+from rebalance.functions.vectors import column, interpolate_array, interpolate_scalars
 from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import DEFAULT_MAX_RATIO, gate_open
 from rebalance.operators.prepare import (
@@ -109,11 +109,10 @@ class Oversampler:
         group_cols: tuple[str, ...] = (),
     ):
         self.spark = df.sparkSession
-        self.spec = spec.resolve(df)
         self.options = (options or Options()).check()
         self.group_cols = tuple(group_cols)
-        keep = tuple(c for c in self.spec.keep if c not in self.group_cols)
-        self.spec = replace(self.spec, keep=self.group_cols + keep)
+        keep = tuple(c for c in spec.keep if c not in self.group_cols)
+        self.spec = replace(spec, keep=self.group_cols + keep).resolve(df)
         self._input = df
 
     # -- 1. prepare -------------------------------------------------------
@@ -126,13 +125,13 @@ class Oversampler:
     def _group_key(self) -> Column:
         if not self.group_cols:
             return F.lit(0).cast("bigint")
-        return F.xxhash64(*[F.col(c) for c in self.group_cols])
+        return F.xxhash64(*[column(c) for c in self.group_cols])
 
     @cached_property
     def vector_size(self) -> int | None:
         if self.spec.vector_col is None:
             return None
-        row = self.prepared.filter(is_minority(self.spec)).agg(F.max(F.size(self.spec.vector_col))).first()
+        row = self.prepared.filter(is_minority(self.spec)).agg(F.max(F.size(column(self.spec.vector_col)))).first()
         return int(row[0] or 0)
 
     # -- 2. count and gate ------------------------------------------------
@@ -143,7 +142,7 @@ class Oversampler:
         spec, o = self.spec, self.options
         keyed = self.prepared.withColumn(GROUP, self._group_key())
         ok = usable_condition(spec, self.vector_size)
-        first_vals = [F.first(c, ignorenulls=False).alias(c) for c in self.group_cols]
+        first_vals = [F.first(column(c), ignorenulls=False).alias(c) for c in self.group_cols]
         counts = keyed.groupBy(GROUP).agg(
             F.count_if(is_minority(spec)).alias("p"),
             F.count(F.lit(1)).alias("total"),
@@ -223,7 +222,8 @@ class Oversampler:
         if self.options.fraction < 1.0:
             flagged = self.seeds.select(GROUP, ID, COPY).withColumn("_seed", F.lit(True))
             pts = pts.join(flagged, [GROUP, ID, COPY], "left").fillna(False, ["_seed"])
-        return materialize(nb.knn(pts, self.options.k, self.options.tile_rows))
+        size = self.vector_size if self.spec.vector_col is not None else len(self.spec.feature_names)
+        return materialize(nb.knn(pts, self.options.k, self.options.tile_rows, size=size))
 
     # -- 6. pick ----------------------------------------------------------
 
@@ -311,7 +311,7 @@ class Oversampler:
         if self.group_cols:
             rows = rows.join(self.groups.select(GROUP, *self.group_cols), GROUP)
         types = dict(self.prepared.dtypes)
-        cols: list[Column] = [F.col(c) for c in self.group_cols]
+        cols: list[Column] = [column(c) for c in self.group_cols]
         cols += [F.lit(None).cast(types[c]).alias(c) for c in spec.keep if c not in self.group_cols]
         if spec.id_col:
             cols.append(F.lit(None).cast(types[spec.id_col]).alias(spec.id_col))
@@ -344,7 +344,7 @@ class Oversampler:
         ]
 
     def _prepared_output(self) -> DataFrame:
-        cols = [F.col(c) for c in self.spec.output_columns]
+        cols = [column(c) for c in self.spec.output_columns]
         if self.options.provenance:
             cols += self._provenance(synthetic=False)
         return self.prepared.select(*cols)

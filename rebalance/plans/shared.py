@@ -22,6 +22,7 @@ from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import class_balance, minority_flag
 from rebalance.operators.prepare import TableSpec, occurrences, prepare, usable_condition
 from rebalance.plans.oversample import Options, Oversampler
+from rebalance.session import materialize
 from rebalance.sources.tables import read_table
 
 EMBEDDING_SPEC = TableSpec("label", 1.0, None, "embedding", "vec_id")
@@ -50,12 +51,13 @@ def _embedding_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = prepare(df, EMBEDDING_SPEC)
     size = prepared.filter(minority_flag(F.col("label"))).agg(F.max(F.size("embedding"))).first()[0] or 0
     usable = prepared.filter(usable_condition(EMBEDDING_SPEC, int(size)))
-    return occurrences(usable, EMBEDDING_SPEC)
+    return materialize(occurrences(usable, EMBEDDING_SPEC)), int(size)
 
 
 def embedding_neighbors(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     """k nearest other minority embeddings of each minority embedding, ties to the smaller id."""
-    pairs = nb.knn(_embedding_occurrences(spark, tables_dir), k)
+    occ, size = _embedding_occurrences(spark, tables_dir)
+    pairs = nb.knn(occ, k, size=size)
     return pairs.select(
         F.col("s_id").alias("seed_id"), F.col("rank").cast("int"), F.col("n_id").alias("neighbor_id"),
         F.col("_dist").alias("distance"),
@@ -114,8 +116,8 @@ def oversample_event_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def knn_join_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three nearest error events of each error event, by value and user id."""
     prepared = prepare(error_events(spark, tables_dir), EVENT_SPEC)
-    occ = occurrences(prepared.filter(usable_condition(EVENT_SPEC)), EVENT_SPEC)
-    pairs = nb.knn(occ, 3)
+    occ = materialize(occurrences(prepared.filter(usable_condition(EVENT_SPEC)), EVENT_SPEC))
+    pairs = nb.knn(occ, 3, size=2)
     return pairs.select(
         F.col("s_id").alias("event_id"), F.col("rank").cast("int"), F.col("n_id").alias("neighbor_event_id"),
         F.col("_dist").alias("distance"),

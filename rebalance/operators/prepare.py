@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ VEC = "_v"
 
 # Exact copies are numbered in chunks of this many rows per task.
 COPY_CHUNK = 100_000
+# Hash buckets that spread the different vectors of one id before ranking them.
+_VECTOR_BUCKETS = 1024
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -197,16 +199,27 @@ def row_id(spec: TableSpec) -> Column:
 def occurrences(usable: DataFrame, spec: TableSpec, group: Column | None = None) -> DataFrame:
     """Usable minority rows as ``(_g, _id, _copy, _v)``, one per input row.
 
-    Repeats of a row are counted by a partial aggregate, then numbered
-    ``0 .. m - 1`` in chunks spread over tasks, so even a row sent a million
-    times is numbered in parallel and without sorting its copies.
+    ``_copy`` numbers all rows of an id ``0 .. m - 1``, whether they repeat one
+    row or hold different values. Repeats are counted by a partial aggregate;
+    different vectors of one id are spread over hash buckets, whose totals give
+    each bucket's first number, so only vectors inside one bucket are ranked
+    together. Copies are then produced in chunks spread over tasks, so even a
+    row sent a million times is numbered in parallel.
     """
     g = group if group is not None else F.lit(0).cast("bigint")
     keyed = usable.select(g.alias(GROUP), row_id(spec).alias(ID), vector_column(spec).alias(VEC))
     counted = keyed.groupBy(GROUP, ID, VEC).agg(F.count(F.lit(1)).alias("_m"))
-    chunked = counted.withColumn(
+    counted = counted.withColumn("_vb", F.pmod(F.xxhash64(VEC), F.lit(_VECTOR_BUCKETS)).cast("int"))
+    totals = counted.groupBy(GROUP, ID, "_vb").agg(F.sum("_m").alias("_bm"))
+    before = Window.partitionBy(GROUP, ID).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_boff", F.coalesce(F.sum("_bm").over(before), F.lit(0)))
+    inside = Window.partitionBy(GROUP, ID, "_vb").orderBy(VEC).rowsBetween(Window.unboundedPreceding, -1)
+    based = counted.join(totals.select(GROUP, ID, "_vb", "_boff"), [GROUP, ID, "_vb"]).withColumn(
+        "_base", (F.col("_boff") + F.coalesce(F.sum("_m").over(inside), F.lit(0))).cast("int")
+    )
+    chunked = based.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / COPY_CHUNK).cast("int")))
     ).repartition(GROUP, ID, "_chunk")
-    start = F.col("_chunk") * COPY_CHUNK
-    stop = F.least(F.col("_m").cast("int"), start + COPY_CHUNK) - 1
+    start = F.col("_base") + F.col("_chunk") * COPY_CHUNK
+    stop = F.col("_base") + F.least(F.col("_m").cast("int"), F.col("_chunk") * COPY_CHUNK + COPY_CHUNK) - 1
     return chunked.select(GROUP, ID, F.explode(F.sequence(start, stop)).alias(COPY), VEC)

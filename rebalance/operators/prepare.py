@@ -138,6 +138,20 @@ def label_first(df: DataFrame, label_col: str, features: Sequence[str] | None =
     return df.select(label_col, *feats)
 
 
+def raw_minority(df: DataFrame, spec: TableSpec) -> Column | None:
+    """The minority test on the input's own label type, which Parquet can push down.
+
+    None when the label is text, where only the cast value can be compared.
+    """
+    dtype = df.schema[spec.label_col].dataType
+    value = float(spec.minority)
+    if isinstance(dtype, T.IntegralType):
+        return column(spec.label_col) == F.lit(int(value)) if value.is_integer() else F.lit(False)
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return column(spec.label_col) == F.lit(value)
+    return None
+
+
 def is_minority(spec: TableSpec) -> Column:
     return F.coalesce(column(spec.label_col) == F.lit(float(spec.minority)), F.lit(False))
 

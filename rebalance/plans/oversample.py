@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebalance.functions.draws import uniform, uniform_int
-from rebalance.functions.vectors import column, interpolate_array, interpolate_scalars
+from rebalance.functions.vectors import column, interpolate_array, interpolate_scalars, is_finite
 from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import DEFAULT_MAX_RATIO, gate_open
 from rebalance.operators.prepare import (
@@ -38,6 +38,8 @@ from rebalance.operators.prepare import (
     is_minority,
     occurrences,
     prepare,
+    raw_minority,
+    to_double,
     usable_condition,
 )
 from rebalance.operators.synthesis import (
@@ -129,30 +131,53 @@ class Oversampler:
 
     @cached_property
     def vector_size(self) -> int | None:
+        """Length of the feature array: the longest among minority rows."""
         if self.spec.vector_col is None:
             return None
-        row = self.prepared.filter(is_minority(self.spec)).agg(F.max(F.size(column(self.spec.vector_col)))).first()
+        row = self.minority.agg(F.max(F.size(column(self.spec.vector_col)))).first()
         return int(row[0] or 0)
 
     # -- 2. count and gate ------------------------------------------------
 
     @cached_property
-    def groups(self) -> DataFrame:
-        """Per group: p, n, usable, unusable, seeds s, gate flags. Small; materialised."""
+    def label_counts(self) -> DataFrame:
+        """Per group: p, n and the gate. Reads only the label and group columns."""
         spec, o = self.spec, self.options
-        keyed = self.prepared.withColumn(GROUP, self._group_key())
-        ok = usable_condition(spec, self.vector_size)
+        keyed = self._input.select(
+            self._group_key().alias(GROUP), to_double(self._input, spec.label_col).alias(spec.label_col),
+            *[column(c) for c in self.group_cols],
+        )
         first_vals = [F.first(column(c), ignorenulls=False).alias(c) for c in self.group_cols]
         counts = keyed.groupBy(GROUP).agg(
-            F.count_if(is_minority(spec)).alias("p"),
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(ok).alias("usable"),
-            *first_vals,
+            F.count_if(is_minority(spec)).alias("p"), F.count(F.lit(1)).alias("total"), *first_vals
         )
         counts = counts.withColumn("n", F.col("total") - F.col("p"))
-        counts = counts.withColumn("unusable", F.col("p") - F.col("usable"))
-        counts = counts.withColumn("open", gate_open(F.col("p"), F.col("n"), o.max_ratio))
-        return materialize(counts)
+        return counts.withColumn("open", gate_open(F.col("p"), F.col("n"), o.max_ratio))
+
+    @cached_property
+    def minority(self) -> DataFrame:
+        """Prepared minority rows of groups whose gate is open, with ``_g``; materialised.
+
+        The label test on the raw column reaches the Parquet reader as a
+        pushed filter; only these rows are read for the neighbour search.
+        """
+        spec = self.spec
+        raw = raw_minority(self._input, spec)
+        source = self._input.filter(raw) if raw is not None else self._input
+        keyed = prepare(source, spec).withColumn(GROUP, self._group_key()).filter(is_minority(spec))
+        opened = self.label_counts.filter("open").select(GROUP)
+        return materialize(keyed.join(opened, GROUP, "left_semi"))
+
+    @cached_property
+    def groups(self) -> DataFrame:
+        """Per group: p, n, usable, unusable and the gate. Small; materialised."""
+        counts = materialize(self.label_counts)
+        if not counts.filter("open").limit(1).count():
+            return counts.withColumn("usable", F.lit(0).cast("bigint")).withColumn("unusable", F.lit(0).cast("bigint"))
+        ok = usable_condition(self.spec, self.vector_size)
+        usable = self.minority.groupBy(GROUP).agg(F.count_if(ok).alias("usable"))
+        joined = counts.join(usable, GROUP, "left").fillna(0, ["usable"])
+        return materialize(joined.withColumn("unusable", F.when(F.col("open"), F.col("p") - F.col("usable")).otherwise(0)))
 
     @cached_property
     def summary(self) -> dict:
@@ -174,16 +199,26 @@ class Oversampler:
         """Groups that are oversampled, after the checks of ``on_invalid`` and ``too_few``."""
         s, o = self.summary, self.options
         if s["open_groups"] and o.on_invalid == "error" and s["open_with_unusable"]:
-            bad = self.groups.filter(F.col("open") & (F.col("unusable") > 0)).agg(F.sum("unusable")).first()[0]
-            raise OversampleError(
-                f"{bad} minority rows have missing or non-finite features; "
-                "pass on_invalid='skip' to leave them out of the neighbour search"
-            )
+            raise OversampleError(self._invalid_message())
         if s["open_groups"] and o.too_few == "error" and s["open_too_few"]:
             raise OversampleError("the gate is open but fewer than two usable minority rows exist")
         live = F.col("open") & (F.col("usable") >= 2)
         return self.groups.filter(live)
 
+    def _invalid_message(self) -> str:
+        """Which features are missing or non-finite in how many minority rows."""
+        names = self.spec.feature_names
+        if self.spec.vector_col is not None:
+            bad = [F.count_if(~usable_condition(self.spec, self.vector_size)).alias(names[0])]
+        else:
+            bad = [F.count_if(~is_finite(column(c))).alias(c) for c in names]
+        row = self.minority.agg(F.count_if(~usable_condition(self.spec, self.vector_size)).alias("_rows"), *bad).first()
+        detail = ", ".join(f"{c} ({row[c]})" for c in names if row[c])
+        return (
+            f"{row['_rows']} minority rows have missing or non-finite features: {detail}; "
+            "pass on_invalid='skip' to leave them out of the neighbour search"
+        )
+
     @property
     def gate_is_open(self) -> bool:
         return bool(self.summary["open_groups"])
@@ -193,8 +228,7 @@ class Oversampler:
     @cached_property
     def occurrences(self) -> DataFrame:
         """Usable minority rows of oversampled groups: ``_g, _id, _copy, _v``."""
-        keyed = self.prepared.withColumn(GROUP, self._group_key())
-        usable = keyed.filter(usable_condition(self.spec, self.vector_size))
+        usable = self.minority.filter(usable_condition(self.spec, self.vector_size))
         usable = usable.join(self.active_groups.select(GROUP), GROUP, "left_semi")
         occ = occurrences(usable, self.spec, F.col(GROUP))
         return materialize(occ)
@@ -321,6 +355,10 @@ class Oversampler:
             cols += self._provenance(synthetic=True)
         return rows.select(*cols)
 
+    def _shut_vector_size(self, prepared: DataFrame) -> int:
+        col = column(self.spec.vector_col)
+        return int(prepared.filter(is_minority(self.spec)).agg(F.max(F.size(col))).first()[0] or 0)
+
     def _provenance_names(self) -> tuple[str, str]:
         base = self.spec.id_col or "row"
         return f"seed_{base}", f"neighbor_{base}"
@@ -374,6 +412,19 @@ class Oversampler:
             F.col("p").cast("bigint").alias("p"), F.col("n").cast("bigint").alias("n"),
             F.col("usable").cast("bigint").alias("usable"), zero.alias("s"), zero.alias("made"),
         )
+        shut = self.groups.filter(~F.col("open")).select(GROUP)
+        if shut.limit(1).count():
+            # Usable rows of groups left alone are counted for the report only.
+            raw = raw_minority(self._input, self.spec)
+            source = self._input.filter(raw) if raw is not None else self._input
+            prepared = prepare(source, self.spec).withColumn(GROUP, self._group_key()).join(shut, GROUP, "left_semi")
+            size = self.vector_size if self.spec.vector_col is None else self._shut_vector_size(prepared)
+            parts = parts.unionByName(
+                prepared.filter(usable_condition(self.spec, size)).select(
+                    zero.alias("p"), zero.alias("n"), F.lit(1).cast("bigint").alias("usable"),
+                    zero.alias("s"), zero.alias("made"),
+                )
+            )
         if self.gate_is_open:
             self.active_groups
             parts = parts.unionByName(

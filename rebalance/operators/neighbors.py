@@ -38,12 +38,12 @@ from pyspark.sql import functions as F
 
 from rebalance.functions.vectors import euclidean
 from rebalance.operators.prepare import COPY, GROUP, ID, VEC
+from rebalance.functions.buckets import sorted_position
 from rebalance.operators.tiles import PAIR_SCHEMA, cross_tile_kernel, self_tile_kernel
-from rebalance.session import materialize
 
 DEFAULT_TILE_ROWS = 1024
 # Upper limit on quantile buckets per group along the projection coordinate.
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 16384
 
 # --------------------------------------------------------------------------
 # Spark plan.
@@ -55,34 +55,45 @@ def _vector_size(points: DataFrame) -> int:
     return int(row["d"] or 0)
 
 
-def _layout(points: DataFrame, d: int) -> tuple[int, int]:
-    """The largest group's number of points, and the coordinate of widest spread.
+def _layout(points: DataFrame, d: int) -> tuple[int, int, int]:
+    """Largest group size, widest coordinate and largest multiplicity, in one job.
 
-    One job: per-group counts and per-coordinate moments, then their totals.
+    Per-group counts and per-coordinate moments are summed over groups; the
+    coordinate with the largest variance becomes the projection for buckets.
     """
     moments = []
     for j in range(d if d > 1 else 0):
         x = F.col(VEC)[j]
         moments += [F.sum(x).alias(f"s{j}"), F.sum(x * x).alias(f"q{j}")]
-    per_group = points.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_nd"), *moments)
+    per_group = points.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("_nd"), F.max("_m").alias("_mm"), *moments
+    )
     totals = per_group.agg(
         F.max("_nd").alias("max_nd"),
         F.sum("_nd").alias("n"),
+        F.max("_mm").alias("max_m"),
         *[F.sum(f"{m}{j}").alias(f"{m}{j}") for j in range(d if d > 1 else 0) for m in ("s", "q")],
     ).first()
-    max_nd, n = int(totals["max_nd"] or 0), int(totals["n"] or 0)
+    max_nd, n, max_m = int(totals["max_nd"] or 0), int(totals["n"] or 0), int(totals["max_m"] or 0)
     if d <= 1 or n == 0:
-        return max_nd, 0
+        return max_nd, 0, max_m
     spreads = []
     for j in range(d):
         mean = float(totals[f"s{j}"]) / n
         spreads.append(float(totals[f"q{j}"]) / n - mean * mean)
-    return max_nd, int(np.argmax(spreads))
+    return max_nd, int(np.argmax(spreads)), max_m
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Compute a reused intermediate once; a lost block is rebuilt from lineage."""
+    out = df.persist()
+    out.count()
+    return out
 
 
-def _bucket_of(splits: str, value: F.Column) -> F.Column:
+def _bucket_of(splits: str, value: F.Column, n_buckets: int) -> F.Column:
     """Number of split points strictly below ``value``: a monotone bucket index."""
-    return F.size(F.filter(F.col(splits), lambda s: s < value))
+    return sorted_position(F.col(splits), value, n_buckets)
 
 
 def vector_knn(
@@ -91,7 +102,7 @@ def vector_knn(
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
     neighbouring_buckets: int | None = None,
-    size: int | None = None,
+    layout: tuple[int, int] | None = None,
 ) -> DataFrame:
     """k nearest other distinct points of every seed point.
 
@@ -99,26 +110,28 @@ def vector_knn(
     vector. Returns ``_g, s_id, s_copy, n_id, n_copy, _dist`` (unranked, at most
     k rows per seed). With ``band`` the search is exact; with
     ``neighbouring_buckets = b`` it is approximate and visits only the seed's
-    own bucket and ``b`` buckets on each side.
+    own bucket and ``b`` buckets on each side. ``layout`` is the largest group
+    size and the projection coordinate, when already known.
     """
-    d = size if size is not None else _vector_size(distinct)
-    max_nd, j = _layout(distinct, d)
+    if layout is None:
+        counted = distinct.withColumn("_m", F.lit(1))
+        max_nd, j, _ = _layout(counted, _vector_size(distinct))
+    else:
+        max_nd, j = layout
     pts = distinct.withColumn("_p", F.col(VEC)[j])
-    sizes = pts.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_nd"))
     n_buckets = int(min(MAX_BUCKETS, max(1, math.ceil(max_nd / tile_rows))))
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        accuracy = max(10_000, 8 * n_buckets)
         splits = pts.groupBy(GROUP).agg(
-            F.percentile_approx("_p", probs, accuracy).alias("_splits")
+            F.percentile_approx("_p", probs, max(10_000, 4 * n_buckets)).alias("_splits")
         )
     else:
-        splits = sizes.select(GROUP, F.array().cast("array<double>").alias("_splits"))
+        splits = pts.select(GROUP).distinct().withColumn("_splits", F.array().cast("array<double>"))
 
-    bucketed = pts.join(splits, GROUP).withColumn("_b", _bucket_of("_splits", F.col("_p")))
+    bucketed = pts.join(splits, GROUP).withColumn("_b", _bucket_of("_splits", F.col("_p"), n_buckets))
     bucket_sizes = bucketed.groupBy(GROUP, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     bucket_sizes = bucket_sizes.withColumn("_parts", F.ceil(F.col("_nb") / F.lit(tile_rows)).cast("int"))
-    tiles = materialize(
+    tiles = _keep(
         bucketed.join(bucket_sizes, [GROUP, "_b"])
         .withColumn("_t", F.pmod(F.xxhash64(ID, COPY), F.col("_parts")).cast("int"))
         .select(GROUP, ID, COPY, VEC, "_seed", "_p", "_b", "_t", "_splits")
@@ -126,11 +139,11 @@ def vector_knn(
 
     # Pass 1: each tile against itself.
     own = tiles.select(GROUP, "_b", "_t", ID, COPY, VEC, "_seed")
-    first = (
-        own.groupBy(GROUP, "_b", "_t")
-        .applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
-    )
-    first = materialize(first)
+    first = own.groupBy(GROUP, "_b", "_t").applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
+    if max_nd <= tile_rows:
+        # Every group fits in one tile: the first pass saw every pair.
+        return first
+    first = _keep(first)
 
     # Upper bound on each seed's k-th distance; infinite if its tile had too few points.
     bound = first.groupBy(GROUP, "s_id", "s_copy").agg(
@@ -143,7 +156,7 @@ def vector_knn(
         r = F.when(F.col("_found") >= F.lit(k), F.col("_kth")).otherwise(F.lit(float("inf")))
         slack = r * F.lit(1e-9) + F.abs(F.col("_p")) * F.lit(1e-12) + F.lit(1e-300)
         lo, hi = F.col("_p") - (r + slack), F.col("_p") + (r + slack)
-        b_lo, b_hi = _bucket_of("_splits", lo), _bucket_of("_splits", hi)
+        b_lo, b_hi = _bucket_of("_splits", lo, n_buckets), _bucket_of("_splits", hi, n_buckets)
         if not band:
             b_lo, b_hi = F.lit(0), F.lit(n_buckets - 1)
     else:
@@ -202,12 +215,18 @@ def knn(
 
     # Distinct vectors, named by their smallest occurrence key.
     distinct = points.groupBy(GROUP, VEC).agg(
-        F.min(F.struct(ID, COPY)).alias("_key"), F.max("_seed").alias("_seed")
+        F.min(F.struct(ID, COPY)).alias("_key"), F.max("_seed").alias("_seed"), F.count(F.lit(1)).alias("_m")
     )
-    distinct = materialize(
-        distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed")
+    distinct = _keep(
+        distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m")
     )
-    near = vector_knn(distinct, k, tile_rows, band, neighbouring_buckets, size)
+    max_nd, j, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
+    near = vector_knn(distinct.drop("_m"), k, tile_rows, band, neighbouring_buckets, (max_nd, j))
+    rank_w = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "n_id", "n_copy")
+    if max_m == 1:
+        # No vector repeats: each distinct point is one occurrence, named by its own key.
+        ranked = near.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k)
+        return ranked.select(GROUP, "s_id", "s_copy", "rank", "n_id", "n_copy", "_dist")
 
     # Up to k + 1 occurrences of each vector with the smallest keys: enough to
     # fill any neighbour list from that vector, whatever its number of copies.

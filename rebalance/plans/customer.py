@@ -145,6 +145,12 @@ def oversample_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(*plan_columns(F.col("p"), F.col("total") - F.col("p"), F.col("usable")))
 
 
+def class_balance_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class balance of the oversampled extract: p equals n once the gate has opened."""
+    out = oversampler(spark, tables_dir).result
+    return balance_of(out, _is_min())
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of one oversampling run (fraction 1.0, exact count)."""
     return oversampler(spark, tables_dir).report

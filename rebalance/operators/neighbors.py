@@ -12,17 +12,18 @@ How it scales:
    with a count, found with a partial aggregate, so a vector repeated by a
    third of the rows costs one point, not a quadratic block. Its occurrences
    get each other as neighbours at distance 0.
-2. **Distinct points are cut into tiles** of at most ``tile_rows`` points:
-   quantile buckets along the coordinate with the largest spread, each bucket
-   split by hash into equal parts. No tile outgrows one task's memory,
-   whatever the skew.
+2. **Distinct points are cut into cells** by nested quantile splits along the
+   (up to three) coordinates of largest variance, like the top of a k-d tree:
+   each level splits each cell at its own quantiles, so leaves hold about
+   equally many points. A leaf is split by hash into tiles of at most
+   ``tile_rows`` points, so no task outgrows its memory, whatever the skew.
 3. **Pass 1** searches each point's own tile. Its k-th distance there is an
    upper bound ``r`` on the true k-th distance.
-4. **Pass 2** visits only the tiles whose bucket overlaps
-   ``[p - r, p + r]`` along that coordinate. A point outside the band is
-   farther than ``r`` on that coordinate alone, so the search stays exact while
-   skipping most tiles. Tile pairs are cogrouped and a NumPy kernel computes
-   distances over Arrow batches, emitting only each seed's local top k.
+4. **Pass 2** visits only the leaves whose box comes within ``r`` of the seed.
+   A point in a farther box is farther than ``r`` on those coordinates alone,
+   so the search stays exact while skipping most tiles. Tile pairs are
+   cogrouped and a NumPy kernel computes their distances over Arrow batches,
+   emitting only each seed's local top k.
 5. The candidates are merged with a per-seed ``row_number`` that Spark turns
    into a partial and a final group limit, so at most k rows per seed and task
    cross the shuffle.
@@ -42,7 +43,7 @@ from rebalance.functions.buckets import sorted_position
 from rebalance.operators.tiles import PAIR_SCHEMA, cross_tile_kernel, self_tile_kernel
 
 DEFAULT_TILE_ROWS = 1024
-# Upper limit on quantile buckets per group along the projection coordinate.
+# Upper limit on quantile buckets per cell and level.
 MAX_BUCKETS = 16384
 
 # --------------------------------------------------------------------------
@@ -55,11 +56,12 @@ def _vector_size(points: DataFrame) -> int:
     return int(row["d"] or 0)
 
 
-def _layout(points: DataFrame, d: int) -> tuple[int, int, int]:
-    """Largest group size, widest coordinate and largest multiplicity, in one job.
+def _layout(points: DataFrame, d: int) -> tuple[int, list[int], int]:
+    """Largest group size, coordinates by falling variance, largest multiplicity; one job.
 
     Per-group counts and per-coordinate moments are summed over groups; the
-    coordinate with the largest variance becomes the projection for buckets.
+    coordinates of largest variance carry most of the distance and become the
+    axes of the cells.
     """
     moments = []
     for j in range(d if d > 1 else 0):
@@ -76,12 +78,12 @@ def _layout(points: DataFrame, d: int) -> tuple[int, int, int]:
     ).first()
     max_nd, n, max_m = int(totals["max_nd"] or 0), int(totals["n"] or 0), int(totals["max_m"] or 0)
     if d <= 1 or n == 0:
-        return max_nd, 0, max_m
+        return max_nd, [0], max_m
     spreads = []
     for j in range(d):
         mean = float(totals[f"s{j}"]) / n
         spreads.append(float(totals[f"q{j}"]) / n - mean * mean)
-    return max_nd, int(np.argmax(spreads)), max_m
+    return max_nd, [int(j) for j in np.argsort(spreads, kind="stable")[::-1]], max_m
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -91,9 +93,39 @@ def _keep(df: DataFrame) -> DataFrame:
     return out
 
 
-def _bucket_of(splits: str, value: F.Column, n_buckets: int) -> F.Column:
-    """Number of split points strictly below ``value``: a monotone bucket index."""
-    return sorted_position(F.col(splits), value, n_buckets)
+_LEVEL_BITS = 20
+
+
+def _cell_key(levels: list[str]) -> F.Column:
+    """One bigint naming a leaf cell from its bucket number at each level."""
+    key = F.lit(0).cast("bigint")
+    for name in levels:
+        key = F.shiftleft(key, _LEVEL_BITS) + F.col(name).cast("bigint")
+    return key
+
+
+def _cells(pts: DataFrame, axes: list[int], per_level: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut points into nested quantile cells, one level per axis.
+
+    Level ``l`` splits each cell of level ``l - 1`` at quantiles of its own
+    points along ``axes[l]``, so leaves hold about equally many points even
+    when coordinates are correlated or tied. Returns the points with their
+    bucket at each level (``_b0 ..``) and, per level, the split table keyed by
+    the group and the buckets above it.
+    """
+    probs = [i / per_level for i in range(1, per_level)]
+    accuracy = max(10_000, 4 * per_level)
+    keys = [GROUP]
+    cur = pts
+    tables = []
+    for level, axis in enumerate(axes):
+        x = F.col(VEC)[axis]
+        name = f"_s{level}"
+        table = cur.groupBy(*keys).agg(F.percentile_approx(x, probs, accuracy).alias(name))
+        cur = cur.join(table, keys).withColumn(f"_b{level}", sorted_position(F.col(name), x, per_level)).drop(name)
+        tables.append(table)
+        keys = keys + [f"_b{level}"]
+    return cur, tables
 
 
 def vector_knn(
@@ -101,45 +133,44 @@ def vector_knn(
     k: int,
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
-    neighbouring_buckets: int | None = None,
-    layout: tuple[int, int] | None = None,
+    layout: tuple[int, list[int]] | None = None,
+    radius_scale: float = 1.0,
+    max_axes: int = 3,
 ) -> DataFrame:
     """k nearest other distinct points of every seed point.
 
     ``distinct`` has ``_g, _id, _copy, _v, _seed`` with one row per distinct
     vector. Returns ``_g, s_id, s_copy, n_id, n_copy, _dist`` (unranked, at most
-    k rows per seed). With ``band`` the search is exact; with
-    ``neighbouring_buckets = b`` it is approximate and visits only the seed's
-    own bucket and ``b`` buckets on each side. ``layout`` is the largest group
-    size and the projection coordinate, when already known.
+    k rows per seed). With ``band`` (and ``radius_scale`` 1) the search is
+    exact: a leaf cell is skipped only when its box lies farther from the seed
+    than the seed's first-pass bound. ``radius_scale`` below 1 shrinks that
+    radius for an approximate, cheaper search. ``layout`` is the largest group
+    size and the coordinates by falling variance, when already known.
     """
     if layout is None:
         counted = distinct.withColumn("_m", F.lit(1))
-        max_nd, j, _ = _layout(counted, _vector_size(distinct))
+        max_nd, order, _ = _layout(counted, _vector_size(distinct))
     else:
-        max_nd, j = layout
-    pts = distinct.withColumn("_p", F.col(VEC)[j])
-    n_buckets = int(min(MAX_BUCKETS, max(1, math.ceil(max_nd / tile_rows))))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        splits = pts.groupBy(GROUP).agg(
-            F.percentile_approx("_p", probs, max(10_000, 4 * n_buckets)).alias("_splits")
-        )
-    else:
-        splits = pts.select(GROUP).distinct().withColumn("_splits", F.array().cast("array<double>"))
-
-    bucketed = pts.join(splits, GROUP).withColumn("_b", _bucket_of("_splits", F.col("_p"), n_buckets))
-    bucket_sizes = bucketed.groupBy(GROUP, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    bucket_sizes = bucket_sizes.withColumn("_parts", F.ceil(F.col("_nb") / F.lit(tile_rows)).cast("int"))
+        max_nd, order = layout
+    target = max(1, math.ceil(max_nd / tile_rows))
+    n_axes = min(max_axes, len(order)) if target > 1 else 1
+    axes = order[:n_axes]
+    per_level = int(min(MAX_BUCKETS, max(1, math.ceil(target ** (1.0 / n_axes)))))
+    levels = [f"_b{i}" for i in range(n_axes)]
+
+    celled, tables = _cells(distinct, axes, per_level)
+    celled = celled.withColumn("_cell", _cell_key(levels))
+    cell_sizes = celled.groupBy(GROUP, "_cell").agg(F.count(F.lit(1)).alias("_nc"))
+    cell_sizes = cell_sizes.withColumn("_parts", F.ceil(F.col("_nc") / F.lit(tile_rows)).cast("int"))
     tiles = _keep(
-        bucketed.join(bucket_sizes, [GROUP, "_b"])
+        celled.join(cell_sizes, [GROUP, "_cell"])
         .withColumn("_t", F.pmod(F.xxhash64(ID, COPY), F.col("_parts")).cast("int"))
-        .select(GROUP, ID, COPY, VEC, "_seed", "_p", "_b", "_t", "_splits")
+        .select(GROUP, ID, COPY, VEC, "_seed", "_cell", "_t", *levels)
     )
 
     # Pass 1: each tile against itself.
-    own = tiles.select(GROUP, "_b", "_t", ID, COPY, VEC, "_seed")
-    first = own.groupBy(GROUP, "_b", "_t").applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
+    own = tiles.select(GROUP, "_cell", "_t", ID, COPY, VEC, "_seed")
+    first = own.groupBy(GROUP, "_cell", "_t").applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
     if max_nd <= tile_rows:
         # Every group fits in one tile: the first pass saw every pair.
         return first
@@ -152,35 +183,52 @@ def vector_knn(
     seeds = tiles.filter("_seed").join(
         bound.withColumnRenamed("s_id", ID).withColumnRenamed("s_copy", COPY), [GROUP, ID, COPY], "left"
     )
-    if neighbouring_buckets is None:
-        r = F.when(F.col("_found") >= F.lit(k), F.col("_kth")).otherwise(F.lit(float("inf")))
-        slack = r * F.lit(1e-9) + F.abs(F.col("_p")) * F.lit(1e-12) + F.lit(1e-300)
-        lo, hi = F.col("_p") - (r + slack), F.col("_p") + (r + slack)
-        b_lo, b_hi = _bucket_of("_splits", lo, n_buckets), _bucket_of("_splits", hi, n_buckets)
-        if not band:
-            b_lo, b_hi = F.lit(0), F.lit(n_buckets - 1)
-    else:
-        b_lo = F.greatest(F.lit(0), F.col("_b") - neighbouring_buckets)
-        b_hi = F.least(F.lit(n_buckets - 1), F.col("_b") + neighbouring_buckets)
-    wanted = seeds.select(
-        GROUP, ID, COPY, VEC, F.col("_b").alias("_sb"), F.col("_t").alias("_st"),
-        F.explode(F.sequence(b_lo, b_hi)).alias("_cb"),
+    inf = F.lit(float("inf"))
+    r = F.when(F.col("_found") >= F.lit(k), F.col("_kth")).otherwise(inf)
+    if not band:
+        r = inf
+    scale = F.lit(float(radius_scale))
+    magnitude = F.lit(0.0)
+    for axis in axes:
+        magnitude = magnitude + F.abs(F.col(VEC)[axis])
+    # Rounding slack, so that no point within the bound is lost to a last-bit difference.
+    radius = r * scale * F.lit(1.0 + 1e-9) + magnitude * F.lit(1e-12) + F.lit(1e-300)
+    cand = seeds.select(
+        GROUP, ID, COPY, VEC, F.col("_cell").alias("_sc"), F.col("_t").alias("_st"),
+        radius.alias("_rad"), F.lit(0.0).alias("_gap2"),
     )
-    wanted = (
-        wanted.join(
-            bucket_sizes.select(GROUP, F.col("_b").alias("_cb"), "_parts"), [GROUP, "_cb"]
+    cand = cand.drop(*levels)
+    # Walk down the levels: at each, the buckets whose interval comes within the radius.
+    for level, axis in enumerate(axes):
+        x = F.col(VEC)[axis]
+        name = f"_s{level}"
+        parent = [GROUP] + [f"_c{i}" for i in range(level)]
+        table = tables[level].select(
+            *[F.col(GROUP)] + [F.col(f"_b{i}").alias(f"_c{i}") for i in range(level)], F.col(name)
         )
+        cand = cand.join(table, parent)
+        lo = sorted_position(F.col(name), x - F.col("_rad"), per_level)
+        hi = sorted_position(F.col(name), x + F.col("_rad"), per_level)
+        cand = cand.withColumn(f"_c{level}", F.explode(F.sequence(lo, hi)))
+        c = F.col(f"_c{level}")
+        lower = F.when(c >= 1, F.try_element_at(F.col(name), c)).otherwise(-inf)
+        upper = F.coalesce(F.try_element_at(F.col(name), c + 1), inf)
+        gap = F.greatest(F.lit(0.0), lower - x, x - upper)
+        cand = cand.withColumn("_gap2", F.col("_gap2") + gap * gap).drop(name)
+        cand = cand.filter(F.sqrt("_gap2") <= F.col("_rad"))
+    cand = cand.withColumn("_cc", _cell_key([f"_c{i}" for i in range(n_axes)]))
+    wanted = (
+        cand.join(cell_sizes.select(GROUP, F.col("_cell").alias("_cc"), "_parts"), [GROUP, "_cc"])
         .withColumn("_ct", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        .filter((F.col("_cb") != F.col("_sb")) | (F.col("_ct") != F.col("_st")))
-        .drop("_parts")
+        .filter((F.col("_cc") != F.col("_sc")) | (F.col("_ct") != F.col("_st")))
     )
-    pair_keys = [GROUP, "_sb", "_st", "_cb", "_ct"]
+    pair_keys = [GROUP, "_sc", "_st", "_cc", "_ct"]
     left = wanted.select(*pair_keys, ID, COPY, VEC)
     # Fresh aliases: the candidate side is built from the seed side's keys.
     pairs = left.select(*[F.col(c).alias(c) for c in pair_keys]).distinct()
     right = pairs.join(
-        tiles.select(GROUP, F.col("_b").alias("_cb"), F.col("_t").alias("_ct"), ID, COPY, VEC),
-        [GROUP, "_cb", "_ct"],
+        tiles.select(GROUP, F.col("_cell").alias("_cc"), F.col("_t").alias("_ct"), ID, COPY, VEC),
+        [GROUP, "_cc", "_ct"],
     ).select(*pair_keys, ID, COPY, VEC)
     second = (
         left.groupBy(*pair_keys)
@@ -197,7 +245,7 @@ def knn(
     k: int,
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
-    neighbouring_buckets: int | None = None,
+    radius_scale: float = 1.0,
     size: int | None = None,
 ) -> DataFrame:
     """k nearest other occurrences of each seed occurrence, ranked.
@@ -220,8 +268,10 @@ def knn(
     distinct = _keep(
         distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m")
     )
-    max_nd, j, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
-    near = vector_knn(distinct.drop("_m"), k, tile_rows, band, neighbouring_buckets, (max_nd, j))
+    max_nd, order, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
+    near = vector_knn(
+        distinct.drop("_m"), k, tile_rows, band, (max_nd, order), radius_scale
+    )
     rank_w = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "n_id", "n_copy")
     if max_m == 1:
         # No vector repeats: each distinct point is one occurrence, named by its own key.

@@ -208,13 +208,13 @@ def knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """k near neighbours from the seed's own and adjacent buckets only.
+    """k near neighbours from a search radius half the exact one.
 
-    Returns exactly k neighbours with true distances; they are the exact ones
-    unless a nearer point sits more than one bucket away along the main
-    coordinate.
+    Returns exactly k neighbours with their true distances. Cells are visited
+    only within half the first-pass bound, so a true neighbour farther out in
+    another cell can be missed; most seeds find theirs in their own tile.
     """
-    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, neighbouring_buckets=1, size=len(FEATURES)))
+    return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, radius_scale=0.5, size=len(FEATURES)))
 
 
 def pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:

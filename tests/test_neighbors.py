@@ -132,7 +132,7 @@ def test_approximate_search_returns_k_true_distances(spark):
     rng = np.random.default_rng(11)
     minority = [(float(x), float(y)) for x, y in rng.normal(size=(400, 2))]
     occ = _occ(spark, points(spark, minority, [(0.0, 0.0)] * 3000))
-    approx = _as_lists(nb.knn(occ, 3, tile_rows=32, neighbouring_buckets=1, size=2))
+    approx = _as_lists(nb.knn(occ, 3, tile_rows=32, radius_scale=0.5, size=2))
     exact = _as_lists(nb.knn(occ, 3, tile_rows=32, size=2))
     vec = {(r["_id"], r["_copy"]): r["_v"] for r in occ.collect()}
     good = total = 0

@@ -36,15 +36,21 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from rebalance.functions.buckets import sorted_position
 from rebalance.functions.vectors import euclidean
 from rebalance.operators.prepare import COPY, GROUP, ID, VEC
-from rebalance.functions.buckets import sorted_position
+from rebalance.session import materialize
 from rebalance.operators.tiles import PAIR_SCHEMA, cross_tile_kernel, self_tile_kernel
 
 DEFAULT_TILE_ROWS = 1024
 # Upper limit on quantile buckets per cell and level.
 MAX_BUCKETS = 16384
+# A further level of cells is added only when every level still splits its
+# cells at least this many ways; shallower cells keep leaves near a full tile,
+# which gives tighter first-pass bounds and fewer stages on small groups.
+MIN_SPLIT = 8
 
 # --------------------------------------------------------------------------
 # Spark plan.
@@ -86,13 +92,28 @@ def _layout(points: DataFrame, d: int) -> tuple[int, list[int], int]:
     return max_nd, [int(j) for j in np.argsort(spreads, kind="stable")[::-1]], max_m
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Compute a reused intermediate once; a lost block is rebuilt from lineage."""
-    out = df.persist()
+def _keep(df: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Compute a reused intermediate once; a lost block is rebuilt from lineage.
+
+    The intermediate is added to ``held`` so that it can be released once the
+    search result has been materialised.
+    """
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
+    held.append(out)
     return out
 
 
+def _axis_count(target: int, n_coords: int, max_axes: int) -> int:
+    """Levels of cells for ``target`` leaves: each level splits at least MIN_SPLIT ways."""
+    if target <= 1:
+        return 1
+    levels = 1
+    while levels < min(max_axes, n_coords) and MIN_SPLIT ** (levels + 1) <= target:
+        levels += 1
+    return levels
+
+
 _LEVEL_BITS = 20
 
 
@@ -136,6 +157,7 @@ def vector_knn(
     layout: tuple[int, list[int]] | None = None,
     radius_scale: float = 1.0,
     max_axes: int = 3,
+    held: list[DataFrame] | None = None,
 ) -> DataFrame:
     """k nearest other distinct points of every seed point.
 
@@ -146,14 +168,18 @@ def vector_knn(
     than the seed's first-pass bound. ``radius_scale`` below 1 shrinks that
     radius for an approximate, cheaper search. ``layout`` is the largest group
     size and the coordinates by falling variance, when already known.
+    Persisted intermediates are appended to ``held``; the caller releases them
+    after materialising the result.
     """
+    if held is None:
+        held = []
     if layout is None:
         counted = distinct.withColumn("_m", F.lit(1))
         max_nd, order, _ = _layout(counted, _vector_size(distinct))
     else:
         max_nd, order = layout
     target = max(1, math.ceil(max_nd / tile_rows))
-    n_axes = min(max_axes, len(order)) if target > 1 else 1
+    n_axes = _axis_count(target, len(order), max_axes)
     axes = order[:n_axes]
     per_level = int(min(MAX_BUCKETS, max(1, math.ceil(target ** (1.0 / n_axes)))))
     levels = [f"_b{i}" for i in range(n_axes)]
@@ -165,7 +191,8 @@ def vector_knn(
     tiles = _keep(
         celled.join(cell_sizes, [GROUP, "_cell"])
         .withColumn("_t", F.pmod(F.xxhash64(ID, COPY), F.col("_parts")).cast("int"))
-        .select(GROUP, ID, COPY, VEC, "_seed", "_cell", "_t", *levels)
+        .select(GROUP, ID, COPY, VEC, "_seed", "_cell", "_t", *levels),
+        held,
     )
 
     # Pass 1: each tile against itself.
@@ -174,7 +201,7 @@ def vector_knn(
     if max_nd <= tile_rows:
         # Every group fits in one tile: the first pass saw every pair.
         return first
-    first = _keep(first)
+    first = _keep(first, held)
 
     # Upper bound on each seed's k-th distance; infinite if its tile had too few points.
     bound = first.groupBy(GROUP, "s_id", "s_copy").agg(
@@ -254,6 +281,10 @@ def knn(
     points are seeds when it is absent). Returns
     ``_g, s_id, s_copy, rank, n_id, n_copy, _dist``, with ``rank`` 1 .. k, where
     k is capped at the group's number of other occurrences.
+
+    The result is materialised (checkpointed where the cluster names a
+    checkpoint folder) and the search's own cached intermediates are released,
+    so repeated searches in one session do not accumulate cached blocks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -265,18 +296,20 @@ def knn(
     distinct = points.groupBy(GROUP, VEC).agg(
         F.min(F.struct(ID, COPY)).alias("_key"), F.max("_seed").alias("_seed"), F.count(F.lit(1)).alias("_m")
     )
+    held: list[DataFrame] = []
     distinct = _keep(
-        distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m")
+        distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m"),
+        held,
     )
     max_nd, order, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
     near = vector_knn(
-        distinct.drop("_m"), k, tile_rows, band, (max_nd, order), radius_scale
+        distinct.drop("_m"), k, tile_rows, band, (max_nd, order), radius_scale, held=held
     )
     rank_w = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "n_id", "n_copy")
     if max_m == 1:
         # No vector repeats: each distinct point is one occurrence, named by its own key.
         ranked = near.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= k)
-        return ranked.select(GROUP, "s_id", "s_copy", "rank", "n_id", "n_copy", "_dist")
+        return _release(ranked.select(GROUP, "s_id", "s_copy", "rank", "n_id", "n_copy", "_dist"), held)
 
     # Up to k + 1 occurrences of each vector with the smallest keys: enough to
     # fill any neighbour list from that vector, whatever its number of copies.
@@ -311,11 +344,20 @@ def knn(
         (F.col("n_id") != F.col("s_id")) | (F.col("n_copy") != F.col("s_copy"))
     )
     w = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "n_id", "n_copy")
-    return (
+    ranked = (
         joined.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select(GROUP, "s_id", "s_copy", "rank", "n_id", "n_copy", "_dist")
     )
+    return _release(ranked, held)
+
+
+def _release(result: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Materialise the result, then drop the intermediates it was built from."""
+    out = materialize(result)
+    for df in held:
+        df.unpersist()
+    return out
 
 
 def pairwise_distance(points: DataFrame, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:

@@ -257,7 +257,8 @@ class Oversampler:
             flagged = self.seeds.select(GROUP, ID, COPY).withColumn("_seed", F.lit(True))
             pts = pts.join(flagged, [GROUP, ID, COPY], "left").fillna(False, ["_seed"])
         size = self.vector_size if self.spec.vector_col is not None else len(self.spec.feature_names)
-        return materialize(nb.knn(pts, self.options.k, self.options.tile_rows, size=size))
+        # The search materialises its own result.
+        return nb.knn(pts, self.options.k, self.options.tile_rows, size=size)
 
     # -- 6. pick ----------------------------------------------------------
 

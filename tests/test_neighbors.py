@@ -101,6 +101,24 @@ def test_band_and_full_search_agree(spark):
     assert banded == full
 
 
+def test_three_levels_of_cells_match_brute_force(spark, monkeypatch):
+    # 400 points over three coordinates of different spread, with twins and a
+    # far outlier; tiles of 4 points give 100 leaves, and a minimum split of 4
+    # turns them into three cell levels, as much larger groups would get.
+    monkeypatch.setattr(nb, "MIN_SPLIT", 4)
+    assert nb._axis_count(100, 3, 3) == 3
+    rng = np.random.default_rng(11)
+    xyz = [tuple(float(v) for v in row) for row in np.round(rng.normal(size=(400, 3)) * [50.0, 5.0, 1.0], 1)]
+    xyz += [xyz[0], xyz[0], (1e6, 0.0, 0.0)]
+    rows = [(i, x, y, z, 1) for i, (x, y, z) in enumerate(xyz)] + [(5000 + j, 0.0, 0.0, 0.0, 0) for j in range(5)]
+    df = spark.createDataFrame(rows, "id bigint, x double, y double, z double, IS_TARGET int")
+    spec = TableSpec("IS_TARGET", 1.0, ("x", "y", "z"), None, "id")
+    occ = _occ(spark, df, spec)
+    got = _as_lists(nb.knn(occ, 3, tile_rows=4, size=3))
+    want = _brute([(r[0], r[1], list(r[2])) for r in occ.select("_id", "_copy", "_v").collect()], 3)
+    assert got == want
+
+
 def test_k_larger_than_minority(spark):
     df = points(spark, [(0.0, 0.0), (1.0, 0.0), (5.0, 5.0)], [(9.0, 9.0)] * 20)
     got = _as_lists(nb.knn(_occ(spark, df), 5, size=2))

@@ -361,6 +361,18 @@ def oversample_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _without_id(o.result)
 
 
+def oversample_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot month oversampled on its own, as the period stream does in batches.
+
+    A month is balanced only when its own gate opens and it has at least two
+    usable minority rows; months never lend each other neighbours, and the
+    synthetic rows carry their month's snapshot date.
+    """
+    options = Options(on_invalid="skip", too_few="skip")
+    o = Oversampler(load(spark, tables_dir), SPEC, options, group_cols=("snapshot_date",))
+    return _without_id(o.result)
+
+
 def feature_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature: min, max and mean of usable minority rows before and after oversampling."""
     o = oversampler(spark, tables_dir)

@@ -1,7 +1,8 @@
 """Jobs over the bank's customer training extract (``cust_features``).
 
 Each public function takes a session and the folder holding the tables and
-returns a lazy DataFrame. The extract has one row per customer snapshot,
+returns a DataFrame. Jobs that search neighbours compute and materialise the
+neighbour table when called; everything after it stays lazy. The extract has one row per customer snapshot,
 resent copies included; the label is ``is_target`` (1 = target event, the
 rare class) and the twelve features run from ``age`` to ``has_mortgage``.
 ``cust_no`` identifies rows and is never a feature.

@@ -101,6 +101,14 @@ def test_band_and_full_search_agree(spark):
     assert banded == full
 
 
+@pytest.mark.parametrize(
+    "tiles, coords, levels",
+    [(1, 12, 1), (11, 12, 1), (63, 12, 1), (64, 12, 2), (511, 12, 2), (512, 12, 3), (10**6, 12, 3), (10**6, 2, 2), (10**6, 1, 1)],
+)
+def test_cell_levels_split_at_least_eight_ways(tiles, coords, levels):
+    assert nb._axis_count(tiles, coords, 3) == levels
+
+
 def test_three_levels_of_cells_match_brute_force(spark, monkeypatch):
     # 400 points over three coordinates of different spread, with twins and a
     # far outlier; tiles of 4 points give 100 leaves, and a minimum split of 4

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, simhash
+from rebalance.llm import bpe, packing, pii, quality, simhash, winnowing
 from rebalance.sources.tables import read_table
 
 
@@ -30,3 +30,29 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document judged by the base rules and by its divergence from its language."""
+    return quality.judge(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts of the proven kinds, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    spans = F.col("spans")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    proven = pii.named(F.filter(spans, lambda s: s["kind"].isin(*pii.PROVEN)))
+    return pii.find(docs).select(
+        "doc_id", *map(count, pii.PROVEN), F.sha2(proven, 256).alias("base_sha256"), pii.named(spans).alias("spans")
+    )
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited text and of the next document."""
+    rows = winnowing.compare_edited(read_table(spark, folder, "documents"))
+    digest = lambda c: F.md5(F.array_join(c, ",")).alias(c)
+    return rows.select(
+        F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        digest("fingerprint"), digest("edited_fingerprint"), "near_edited", "near_next",
+    )

@@ -93,28 +93,32 @@ def _repeated(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
 
-def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_classes: float = 0.35, max_common: float = 0.45) -> DataFrame:
+def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_distance: float = 0.15, slack: float = 9.0) -> DataFrame:
     """Judge every document: the counts of :func:`measures`, ``base_failed``, two distances and ``kept``.
 
-    A language's reference is the mean histogram of its documents with at least
-    ``min_words`` words. Shorter documents say too little for a comparison and are judged by the base
+    A language's reference is the median of each share over its documents of at least
+    ``min_words`` words, so a part of junk doesn't sway it. A document is dropped if the root mean square of its two
+    distances exceeds ``max_distance + slack / n_words``: chance alone moves a short text's histogram away. Shorter documents say too little for a comparison and are judged by the base
     rules alone; so are rare languages (see ``HEAVY_SHARE``). A null
     language is one of its own. An empty table stays empty.
     """
     found = saved(measures(docs, id_col=id_col, text_col=text_col, lang_col=lang_col)).withColumn("lang", F.coalesce("lang", F.lit("")))
     long_enough = F.col("n_words") >= min_words
     total = found.filter(long_enough).count()
-    mean = lambda c, n: F.array(*(F.coalesce(F.avg(F.get(c, F.lit(i))), F.lit(0.0)) for i in range(n)))
+    middle = lambda c, n: F.array(*(F.coalesce(F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000), F.lit(0.0)) for i in range(n)))
     # At most 1 / HEAVY_SHARE languages have so many documents, so the references are a small table.
     references = found.filter(long_enough).groupBy("lang").agg(
-        F.count("*").alias("_n"), mean("classes", len(CLASSES) + 2).alias("_classes"), mean("common", 11).alias("_common")
-    ).filter(F.col("_n") >= F.lit(total * HEAVY_SHARE)).drop("_n")
+        F.count("*").alias("_n"), middle("classes", len(CLASSES) + 2).alias("_classes"), middle("common", 11).alias("_common")
+    ).filter(F.col("_n") >= F.lit(total * HEAVY_SHARE))
+    references = references.select("lang", _shares(F.col("_classes")).alias("_classes"), _shares(F.col("_common")).alias("_common"))
+    apart = lambda mine, reference: F.when(long_enough, distance(F.col(mine), F.col(reference)))
     judged = found.join(F.broadcast(references), "lang", "left").withColumns({
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
-        "class_distance": F.when(long_enough, distance(F.col("classes"), F.col("_classes"))),
-        "common_distance": F.when(long_enough, distance(F.col("common"), F.col("_common"))),
+        "class_distance": apart("classes", "_classes"),
+        "common_distance": apart("common", "_common"),
     })
-    far = F.coalesce(F.col("class_distance") > max_classes, F.lit(False)) | F.coalesce(F.col("common_distance") > max_common, F.lit(False))
+    both = F.sqrt((F.col("class_distance") ** 2 + F.coalesce("common_distance", "class_distance") ** 2) / 2)
+    far = F.coalesce(both > max_distance + slack / F.col("n_words"), F.lit(False))
     return judged.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"), "class_distance", "common_distance",

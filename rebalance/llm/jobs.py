@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, pii, quality, simhash, winnowing
+from rebalance.llm import bpe, packing, pii, quality, simhash, urls, winnowing
 from rebalance.sources.tables import read_table
 
+# Addresses that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
@@ -56,3 +59,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         digest("fingerprint"), digest("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its path template."""
+    return urls.judge(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, pii, quality, simhash, urls, winnowing
+from rebalance.llm import bpe, packing, pii, quality, simhash, toxicity, urls, winnowing
 from rebalance.sources.tables import read_table
 
 # Addresses that are decided by hand.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+TOXIC = 0.3  # documents with this score or more count as toxic
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +65,13 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by its path template."""
     return urls.judge(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score. A quarter of the ids is held out of training, to measure it by."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )

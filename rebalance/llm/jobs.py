@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, pii, quality, simhash, toxicity, urls, winnowing
+from rebalance.llm import bpe, packing, pii, quality, simhash, toxicity, urls, warc, winnowing
+from rebalance.session import checkpoint_dir
 from rebalance.sources.tables import read_table
 
 # Addresses that are decided by hand.
@@ -75,3 +78,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back. The archives stay in the checkpoint folder."""
+    archives = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write(warc.records(read_table(spark, folder, "pages")), archives)
+    return warc.read(spark, archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )

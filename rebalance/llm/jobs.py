@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, pii, quality, simhash, toxicity, urls, warc, winnowing
+from rebalance.llm import bpe, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc, winnowing
 from rebalance.session import checkpoint_dir
 from rebalance.sources.tables import read_table
 
@@ -87,3 +87,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read(spark, archives).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
     )
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that an earlier document holds."""
+    rows = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), length=50)
+    return rows.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

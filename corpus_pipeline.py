@@ -19,10 +19,10 @@ from rebalance.session import checkpoint_dir
 from rebalance.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs`` with a new text and its number of characters."""
-    out = docs.withColumn("text", text)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def _with_text(docs: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs``, taken from ``rows``, with a new text and its number of characters."""
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
+    """One document of each group of near-duplicates: that with the smallest id. Rows that share an id stay or go together."""
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
     others = groups.filter(F.col("component") < F.col("id")).select(F.col("id").alias("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
@@ -42,14 +42,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds; the text of some is then empty."""
     kept = suffix_dedup.remove_repeats(docs, length=50, whole_characters=True)
-    changed = kept.filter("n_removed > 0").select(F.col("id").alias("doc_id"), F.col("kept").cast("string").alias("kept"))
-    return _with_text(docs.join(changed, "doc_id", "left"), F.coalesce("kept", "text")).select(docs.columns)
+    changed = kept.filter("n_removed > 0").select("id", "text_crc32", F.col("kept").cast("string").alias("kept")).dropDuplicates(["id", "text_crc32"])
+    same = (docs["doc_id"] == changed["id"]) & (F.crc32(docs["text"]) == changed["text_crc32"])
+    return _with_text(docs, docs.join(changed, same, "left"), F.coalesce(changed["kept"], docs["text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    masked = pii.mask(pii.find(docs, to="_spans"), spans="_spans")
-    return _with_text(masked, F.col("text")).select(docs.columns)
+    spans = max(docs.columns, key=len) + "_spans"  # no column has this name
+    masked = pii.mask(pii.find(docs, to=spans), spans=spans)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ millions of documents share reaches its bucket once for each block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -247,7 +248,7 @@ def _find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Cut repeated passages out of every document.
 
-    Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that remain. With
+    Returns ``id``, ``text_crc32`` (of the whole text), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that remain. With
     ``whole_characters`` only characters that are covered in full go, so that ``kept`` stays text. Null texts count as
     empty, rows with one id do not remove each other's text, and those without an id count as last.
     """
@@ -266,17 +267,18 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             starts = np.flatnonzero((block.text & 0xC0) != 0x80)
             if len(starts) and starts[0] == 0:
                 gone = np.repeat(np.logical_and.reduceat(gone, starts), np.diff(starts, append=n))
-        removed, spans, kept = [], [], []
+        removed, spans, kept, crc = [], [], [], []
         for a, b in zip(block.starts.tolist(), (block.starts + block.sizes).tolist()):
             mine = gone[a:b]
+            crc.append(zlib.crc32(block.text[a:b]))
             removed.append(int(mine.sum()))
             spans.append(int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum()))
             kept.append(block.text[a:b][~mine].tobytes() if removed[-1] else block.data[a:b])
         for i in range(0, len(kept), 256):
             part = slice(i, i + 256)
-            yield {"id": block.ids[part], "n_bytes": block.sizes[part], "n_removed": removed[part], "n_spans": spans[part], "kept": kept[part]}
+            yield {"id": block.ids[part], "text_crc32": crc[part], "n_bytes": block.sizes[part], "n_removed": removed[part], "n_spans": spans[part], "kept": kept[part]}
 
-    types = {c: pa.int64() for c in ("id", "n_bytes", "n_removed", "n_spans")} | {"kept": pa.binary()}
+    types = {c: pa.int64() for c in ("id", "text_crc32", "n_bytes", "n_removed", "n_spans")} | {"kept": pa.binary()}
     return blocks.join(ranges, "block", "left").mapInArrow(
-        _of_blocks(length, remove, types), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+        _of_blocks(length, remove, types), "id bigint, text_crc32 bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )

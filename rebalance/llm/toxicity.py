@@ -138,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
     few = known.orderBy(F.xxhash64("_id"), "_id", "label").limit(most)
-    texts = docs.join(F.broadcast(few), F.col(id_col) == F.col("_id")).select("_id", F.coalesce(F.col(text_col), F.lit("")).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(few), "_id")
     sample = texts.orderBy(F.xxhash64("_id"), "_id", "label", "text").limit(most).collect()
     return train([r["text"] for r in sample], np.array([r["label"] for r in sample], int), **options)
 

@@ -40,6 +40,7 @@ from pyspark.storagelevel import StorageLevel
 
 from rebalance.functions.buckets import sorted_position
 from rebalance.functions.vectors import euclidean
+from rebalance.operators.groups import join_groups
 from rebalance.operators.prepare import COPY, GROUP, ID, VEC
 from rebalance.session import materialize
 from rebalance.operators.tiles import PAIR_SCHEMA, cross_tile_kernel, self_tile_kernel
@@ -62,8 +63,8 @@ def _vector_size(points: DataFrame) -> int:
     return int(row["d"] or 0)
 
 
-def _layout(points: DataFrame, d: int) -> tuple[int, list[int], int]:
-    """Largest group size, coordinates by falling variance, largest multiplicity; one job.
+def _layout(points: DataFrame, d: int) -> tuple[int, list[int], int, int]:
+    """Largest group size, coordinates by falling variance, number of groups, largest multiplicity; one job.
 
     Per-group counts and per-coordinate moments are summed over groups; the
     coordinates of largest variance carry most of the distance and become the
@@ -77,19 +78,21 @@ def _layout(points: DataFrame, d: int) -> tuple[int, list[int], int]:
         F.count(F.lit(1)).alias("_nd"), F.max("_m").alias("_mm"), *moments
     )
     totals = per_group.agg(
+        F.count(F.lit(1)).alias("groups"),
         F.max("_nd").alias("max_nd"),
         F.sum("_nd").alias("n"),
         F.max("_mm").alias("max_m"),
         *[F.sum(f"{m}{j}").alias(f"{m}{j}") for j in range(d if d > 1 else 0) for m in ("s", "q")],
     ).first()
     max_nd, n, max_m = int(totals["max_nd"] or 0), int(totals["n"] or 0), int(totals["max_m"] or 0)
+    groups = int(totals["groups"])
     if d <= 1 or n == 0:
-        return max_nd, [0], max_m
+        return max_nd, [0], groups, max_m
     spreads = []
     for j in range(d):
         mean = float(totals[f"s{j}"]) / n
         spreads.append(float(totals[f"q{j}"]) / n - mean * mean)
-    return max_nd, [int(j) for j in np.argsort(spreads, kind="stable")[::-1]], max_m
+    return max_nd, [int(j) for j in np.argsort(spreads, kind="stable")[::-1]], groups, max_m
 
 
 def _keep(df: DataFrame, held: list[DataFrame]) -> DataFrame:
@@ -125,7 +128,7 @@ def _cell_key(levels: list[str]) -> F.Column:
     return key
 
 
-def _cells(pts: DataFrame, axes: list[int], per_level: int) -> tuple[DataFrame, list[DataFrame]]:
+def _cells(pts: DataFrame, axes: list[int], per_level: int, n_groups: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut points into nested quantile cells, one level per axis.
 
     Level ``l`` splits each cell of level ``l - 1`` at quantiles of its own
@@ -143,7 +146,8 @@ def _cells(pts: DataFrame, axes: list[int], per_level: int) -> tuple[DataFrame,
         x = F.col(VEC)[axis]
         name = f"_s{level}"
         table = cur.groupBy(*keys).agg(F.percentile_approx(x, probs, accuracy).alias(name))
-        cur = cur.join(table, keys).withColumn(f"_b{level}", sorted_position(F.col(name), x, per_level)).drop(name)
+        # A level's table has a row of quantiles for each cell of the level above.
+        cur = join_groups(cur, table, keys, n_groups * per_level**level, width=per_level).withColumn(f"_b{level}", sorted_position(F.col(name), x, per_level)).drop(name)
         tables.append(table)
         keys = keys + [f"_b{level}"]
     return cur, tables
@@ -154,7 +158,7 @@ def vector_knn(
     k: int,
     tile_rows: int = DEFAULT_TILE_ROWS,
     band: bool = True,
-    layout: tuple[int, list[int]] | None = None,
+    layout: tuple[int, list[int], int] | None = None,
     radius_scale: float = 1.0,
     max_axes: int = 3,
     held: list[DataFrame] | None = None,
@@ -167,7 +171,7 @@ def vector_knn(
     exact: a leaf cell is skipped only when its box lies farther from the seed
     than the seed's first-pass bound. ``radius_scale`` below 1 shrinks that
     radius for an approximate, cheaper search. ``layout`` is the largest group
-    size and the coordinates by falling variance, when already known.
+    size, the coordinates by falling variance and the number of groups, when already known.
     Persisted intermediates are appended to ``held``; the caller releases them
     after materialising the result.
     """
@@ -175,16 +179,16 @@ def vector_knn(
         held = []
     if layout is None:
         counted = distinct.withColumn("_m", F.lit(1))
-        max_nd, order, _ = _layout(counted, _vector_size(distinct))
+        max_nd, order, n_groups, _ = _layout(counted, _vector_size(distinct))
     else:
-        max_nd, order = layout
+        max_nd, order, n_groups = layout
     target = max(1, math.ceil(max_nd / tile_rows))
     n_axes = _axis_count(target, len(order), max_axes)
     axes = order[:n_axes]
     per_level = int(min(MAX_BUCKETS, max(1, math.ceil(target ** (1.0 / n_axes)))))
     levels = [f"_b{i}" for i in range(n_axes)]
 
-    celled, tables = _cells(distinct, axes, per_level)
+    celled, tables = _cells(distinct, axes, per_level, n_groups)
     celled = celled.withColumn("_cell", _cell_key(levels))
     cell_sizes = celled.groupBy(GROUP, "_cell").agg(F.count(F.lit(1)).alias("_nc"))
     cell_sizes = cell_sizes.withColumn("_parts", F.ceil(F.col("_nc") / F.lit(tile_rows)).cast("int"))
@@ -233,7 +237,7 @@ def vector_knn(
         table = tables[level].select(
             *[F.col(GROUP)] + [F.col(f"_b{i}").alias(f"_c{i}") for i in range(level)], F.col(name)
         )
-        cand = cand.join(table, parent)
+        cand = join_groups(cand, table, parent, n_groups * per_level**level, width=per_level)
         lo = sorted_position(F.col(name), x - F.col("_rad"), per_level)
         hi = sorted_position(F.col(name), x + F.col("_rad"), per_level)
         cand = cand.withColumn(f"_c{level}", F.explode(F.sequence(lo, hi)))
@@ -301,9 +305,9 @@ def knn(
         distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m"),
         held,
     )
-    max_nd, order, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
+    max_nd, order, n_groups, max_m = _layout(distinct, size if size is not None else _vector_size(distinct))
     near = vector_knn(
-        distinct.drop("_m"), k, tile_rows, band, (max_nd, order), radius_scale, held=held
+        distinct.drop("_m"), k, tile_rows, band, (max_nd, order, n_groups), radius_scale, held=held
     )
     rank_w = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "n_id", "n_copy")
     if max_m == 1:
@@ -370,7 +374,7 @@ def pairwise_distance(points: DataFrame, tile_rows: int = DEFAULT_TILE_ROWS) ->
     """
     d = _vector_size(points)
     sizes = points.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    sized = points.join(sizes, GROUP).withColumn(
+    sized = join_groups(points, sizes, GROUP, sizes.count()).withColumn(
         "_parts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(tile_rows))).cast("int")
     )
     tiled = sized.withColumn("_t", F.pmod(F.xxhash64(ID, COPY), F.col("_parts")).cast("int"))

@@ -83,6 +83,8 @@ class TableSpec:
     vector_col: str | None = None
     id_col: str | None = None
     keep: tuple[str, ...] = field(default_factory=tuple)
+    # Length of every usable ``vector_col`` value; by default the longest minority vector's.
+    vector_size: int | None = None
 
     def resolve(self, df: DataFrame) -> TableSpec:
         """Fill in the default feature list from the table."""

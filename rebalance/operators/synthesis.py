@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebalance.functions.draws import uniform
+from rebalance.operators.groups import join_groups
 from rebalance.operators.prepare import COPY, GROUP, ID
 
 COUNT_POLICIES = ("exact", "ceil", "inclusive")
@@ -32,7 +33,7 @@ def seed_sample(occ: DataFrame, fraction: float, seed: int) -> DataFrame:
     return occ.filter(uniform(seed, "sample", GROUP, ID, COPY) < F.lit(float(fraction)))
 
 
-def _extra_seeds(seeds: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
+def _extra_seeds(seeds: DataFrame, quota: DataFrame, seed: int, n_groups: int) -> DataFrame:
     """Mark the ``_extra`` seeds of each group that make one more row.
 
     ``quota`` holds ``_g`` and ``_rem``, the number of extra rows of the group.
@@ -44,7 +45,8 @@ def _extra_seeds(seeds: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
     drawn = seeds.withColumn("_u", u).withColumn("_ub", F.floor(F.col("_u") * _EXTRA_BUCKETS).cast("int"))
     counts = drawn.groupBy(GROUP, "_ub").agg(F.count(F.lit(1)).alias("_c"))
     wc = Window.partitionBy(GROUP).orderBy("_ub").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(wc)).join(quota, GROUP)
+    cum = counts.withColumn("_cum", F.sum("_c").over(wc))
+    cum = join_groups(cum, quota, GROUP, n_groups)
     # Buckets wholly inside the quota, and the one bucket where it ends.
     marks = cum.select(
         GROUP,
@@ -66,10 +68,10 @@ def _extra_seeds(seeds: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def rows_per_seed(seeds: DataFrame, groups: DataFrame, count: str, seed: int) -> DataFrame:
+def rows_per_seed(seeds: DataFrame, groups: DataFrame, count: str, seed: int, n_groups: int) -> DataFrame:
     """Attach ``_r``, the number of synthetic rows each seed makes.
 
-    ``groups`` has per group ``_g, p, n, s`` (s = seeds). Policies:
+    ``groups`` has ``_g, p, n, s`` (s = seeds) for each of ``n_groups`` groups. Policies:
     ``exact`` spreads n - p rows over the seeds, the counts differing by at
     most one; ``ceil`` gives every seed ceil((n - p) / p); ``inclusive`` one more.
     """
@@ -82,13 +84,13 @@ def rows_per_seed(seeds: DataFrame, groups: DataFrame, count: str, seed: int) ->
             F.when(F.col("s") > 0, F.floor((F.col("n") - F.col("p")) / F.col("s"))).otherwise(0).cast("bigint").alias("_base"),
             F.when(F.col("s") > 0, F.pmod(F.col("n") - F.col("p"), F.col("s"))).otherwise(0).cast("bigint").alias("_rem"),
         )
-        marked = _extra_seeds(seeds, quota.select(GROUP, "_rem"), seed)
-        return marked.join(quota.select(GROUP, "_base"), GROUP).withColumn(
+        marked = _extra_seeds(seeds, quota.select(GROUP, "_rem"), seed, n_groups)
+        return join_groups(marked, quota.select(GROUP, "_base"), GROUP, n_groups).withColumn(
             "_r", (F.col("_base") + F.col("_extra").cast("bigint")).cast("bigint")
         ).drop("_base", "_extra")
     factor = F.ceil((F.col("n") - F.col("p")).cast("double") / F.col("p").cast("double")).cast("bigint")
     per = g.select(GROUP, (factor + (1 if count == "inclusive" else 0)).alias("_r"))
-    return seeds.join(per, GROUP)
+    return join_groups(seeds, per, GROUP, n_groups)
 
 
 def expand_rounds(pairs: DataFrame, spread: bool = False) -> DataFrame:
@@ -104,23 +106,18 @@ def expand_rounds(pairs: DataFrame, spread: bool = False) -> DataFrame:
     )
     if spread:
         chunks = chunks.repartition(GROUP, ID, COPY, "_chunk")
-    start = (F.col("_chunk") * ROUND_CHUNK + 1).cast("int")
-    stop = F.least(F.col("_r"), F.col("_chunk") * ROUND_CHUNK + ROUND_CHUNK).cast("int")
+    start = F.col("_chunk") * ROUND_CHUNK + 1
+    stop = F.least(F.col("_r"), F.col("_chunk") * ROUND_CHUNK + ROUND_CHUNK)
     return chunks.withColumn("round", F.explode(F.sequence(start, stop))).drop("_chunk")
 
 
 def walk_gaps(spark, max_round: int, seed: int) -> DataFrame:
     """Per round t: ``gap`` = 1 - prod over i <= t of (1 - g_i), one g_i per round.
 
-    The table has one row per round (not per row of data); its running
-    product is a window over that small table.
+    The table has one row per round, not per row of data: as many as the rest outnumbers the
+    seeds. Its running product is a sum of logarithms over that table.
     """
-    rounds = spark.range(1, max(1, max_round) + 1).select(F.col("id").cast("int").alias("round"))
-    rounds = rounds.withColumn("_g_i", uniform(seed, "walk", "round"))
+    rounds = spark.range(1, max(1, max_round) + 1).select(F.col("id").alias("round"))
     w = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    if max_round <= ROUND_CHUNK:
-        # The product multiplied in round order, exactly as the walk applies it.
-        keep = F.aggregate(F.collect_list(1.0 - F.col("_g_i")).over(w), F.lit(1.0), lambda acc, v: acc * v)
-    else:
-        keep = F.exp(F.sum(F.log1p(-F.col("_g_i"))).over(w))
-    return rounds.select("round", (F.lit(1.0) - keep).alias("gap"))
+    left = F.sum(F.log1p(-uniform(seed, "walk", "round"))).over(w)
+    return rounds.select("round", (-F.expm1(left)).alias("gap"))

@@ -89,15 +89,15 @@ def local_topk(
         np.sqrt(dist, out=dist)
         if exclude_same_key:
             same = (s_id[start:stop, None] == c_id[None, :]) & (s_copy[start:stop, None] == c_copy[None, :])
-            dist[same] = np.inf
+            dist[same] = np.nan  # sorts last; a distance too large for a double is infinite and stays
         if kk < n_c:
             kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
             rows, cols = np.nonzero(dist <= kth[:, None])
         else:
             rows, cols = np.nonzero(np.ones(dist.shape, dtype=bool))
         vals = dist[rows, cols]
-        finite = np.isfinite(vals)
-        rows, cols, vals = rows[finite], cols[finite], vals[finite]
+        others = ~np.isnan(vals)
+        rows, cols, vals = rows[others], cols[others], vals[others]
         order = np.lexsort((c_copy[cols], c_id[cols], vals, rows))
         rows, cols, vals = rows[order], cols[order], vals[order]
         if len(rows):

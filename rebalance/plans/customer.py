@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.functions.draws import uniform
+from rebalance.functions.draws import uniform, uniform_int
 from rebalance.functions.text import normalize_label_text
 from rebalance.functions.vectors import interpolate_array
 from rebalance.operators import neighbors as nb
@@ -34,6 +34,7 @@ from rebalance.operators.prepare import (
     prepare,
     usable_condition,
 )
+from rebalance.operators.synthesis import seed_sample as sample_of
 from rebalance.plans.oversample import Options, Oversampler
 from rebalance.session import checkpoint_dir, materialize
 from rebalance.sources.csv import read_csv, write_csv
@@ -119,8 +120,8 @@ def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
     """A repeatable sample of usable minority rows; each copy is decided on its own."""
-    o = oversampler(spark, tables_dir, fraction=fraction)
-    return o.seeds.select(F.col(ID).alias(ID_COL), F.col(VEC).alias("features"))
+    kept = sample_of(_occurrences(spark, tables_dir), fraction, SEED)
+    return kept.select(F.col(ID).alias(ID_COL), F.col(VEC).alias("features"))
 
 
 # -- balance ----------------------------------------------------------------
@@ -162,8 +163,7 @@ def class_balance_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = load(spark, tables_dir).groupBy("branch_id").agg(
         F.count_if(_is_min()).alias("p"), F.count(F.lit(1)).alias("total")
     )
-    # The branch list has a fixed size (one row per branch), so it is broadcast.
-    branches = F.broadcast(read_table(spark, tables_dir, "branches").select("branch_id", "branch_name", "region"))
+    branches = read_table(spark, tables_dir, "branches").select("branch_id", "branch_name", "region")
     joined = branches.join(counts, "branch_id", "left")
     p = F.coalesce(F.col("p"), F.lit(0)).cast("bigint")
     n = (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("p"), F.lit(0))).cast("bigint")
@@ -244,22 +244,24 @@ def minority_twin_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.filter(F.col("n_rows") >= 2)
 
 
+def _picks(occ: DataFrame, k: int = 3) -> DataFrame:
+    """One of each occurrence's k nearest others, drawn uniformly; whether the gate is open plays no part."""
+    most = max(1, min(k, occ.count() - 1))
+    rank = 1 + uniform_int(SEED, "pick", F.lit(most), GROUP, "s_id", "s_copy")
+    return nb.knn(occ, k, size=len(FEATURES)).filter(F.col("rank") == rank)
+
+
 def neighbor_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One of each seed's k nearest, drawn uniformly, once per seed."""
-    return _named_pairs(oversampler(spark, tables_dir).picks)
+    """One of each usable minority row's three nearest, drawn uniformly."""
+    return _named_pairs(_picks(_occurrences(spark, tables_dir)))
 
 
 def neighbor_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each seed's features with those of its picked neighbour."""
-    o = oversampler(spark, tables_dir)
-    vecs = o.occurrences.select(GROUP, ID, COPY, VEC)
-    rows = o.picks.join(
-        vecs.select(GROUP, F.col(ID).alias("s_id"), F.col(COPY).alias("s_copy"), F.col(VEC).alias("seed_features")),
-        [GROUP, "s_id", "s_copy"],
-    ).join(
-        vecs.select(GROUP, F.col(ID).alias("n_id"), F.col(COPY).alias("n_copy"), F.col(VEC).alias("neighbor_features")),
-        [GROUP, "n_id", "n_copy"],
-    )
+    """Each usable minority row's features with those of its picked neighbour."""
+    occ = _occurrences(spark, tables_dir)
+    seed = occ.select(F.col(ID).alias("s_id"), F.col(COPY).alias("s_copy"), F.col(VEC).alias("seed_features"))
+    other = occ.select(F.col(ID).alias("n_id"), F.col(COPY).alias("n_copy"), F.col(VEC).alias("neighbor_features"))
+    rows = _picks(occ).join(seed, ["s_id", "s_copy"]).join(other, ["n_id", "n_copy"])
     return rows.select(
         F.col("s_id").alias("seed_cust_no"), "seed_features",
         F.col("n_id").alias("neighbor_cust_no"), "neighbor_features",

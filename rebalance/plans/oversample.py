@@ -29,6 +29,7 @@ from rebalance.functions.draws import uniform, uniform_int
 from rebalance.functions.vectors import column, interpolate_array, interpolate_scalars, is_finite
 from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import DEFAULT_MAX_RATIO, gate_open
+from rebalance.operators.groups import join_groups
 from rebalance.operators.prepare import (
     COPY,
     GROUP,
@@ -131,9 +132,9 @@ class Oversampler:
 
     @cached_property
     def vector_size(self) -> int | None:
-        """Length of the feature array: the longest among minority rows."""
-        if self.spec.vector_col is None:
-            return None
+        """Length of the feature array: as the table's description says, or the longest among minority rows."""
+        if self.spec.vector_col is None or self.spec.vector_size is not None:
+            return self.spec.vector_size
         row = self.minority.agg(F.max(F.size(column(self.spec.vector_col)))).first()
         return int(row[0] or 0)
 
@@ -141,7 +142,7 @@ class Oversampler:
 
     @cached_property
     def label_counts(self) -> DataFrame:
-        """Per group: p, n and the gate. Reads only the label and group columns."""
+        """Per group: p, n and the gate, computed once. Reads only the label and group columns."""
         spec, o = self.spec, self.options
         keyed = self._input.select(
             self._group_key().alias(GROUP), to_double(self._input, spec.label_col).alias(spec.label_col),
@@ -152,7 +153,11 @@ class Oversampler:
             F.count_if(is_minority(spec)).alias("p"), F.count(F.lit(1)).alias("total"), *first_vals
         )
         counts = counts.withColumn("n", F.col("total") - F.col("p"))
-        return counts.withColumn("open", gate_open(F.col("p"), F.col("n"), o.max_ratio))
+        return materialize(counts.withColumn("open", gate_open(F.col("p"), F.col("n"), o.max_ratio)))
+
+    @cached_property
+    def n_groups(self) -> int:
+        return self.label_counts.count() if self.group_cols else 1
 
     @cached_property
     def minority(self) -> DataFrame:
@@ -166,12 +171,12 @@ class Oversampler:
         source = self._input.filter(raw) if raw is not None else self._input
         keyed = prepare(source, spec).withColumn(GROUP, self._group_key()).filter(is_minority(spec))
         opened = self.label_counts.filter("open").select(GROUP)
-        return materialize(keyed.join(opened, GROUP, "left_semi"))
+        return materialize(join_groups(keyed, opened, GROUP, self.n_groups, "left_semi"))
 
     @cached_property
     def groups(self) -> DataFrame:
         """Per group: p, n, usable, unusable and the gate. Small; materialised."""
-        counts = materialize(self.label_counts)
+        counts = self.label_counts
         if not counts.filter("open").limit(1).count():
             return counts.withColumn("usable", F.lit(0).cast("bigint")).withColumn("unusable", F.lit(0).cast("bigint"))
         ok = usable_condition(self.spec, self.vector_size)
@@ -190,7 +195,6 @@ class Oversampler:
             F.sum("n").alias("n"),
             F.sum("usable").alias("usable"),
             F.max(F.when(F.col("open") & (F.col("p") > 0), F.ceil((F.col("n") - F.col("p")) / F.col("p")))).alias("max_factor"),
-            F.max(F.when(F.col("open"), F.col("n") - F.col("p"))).alias("max_deficit"),
         ).first()
         return row.asDict()
 
@@ -229,7 +233,7 @@ class Oversampler:
     def occurrences(self) -> DataFrame:
         """Usable minority rows of oversampled groups: ``_g, _id, _copy, _v``."""
         usable = self.minority.filter(usable_condition(self.spec, self.vector_size))
-        usable = usable.join(self.active_groups.select(GROUP), GROUP, "left_semi")
+        usable = join_groups(usable, self.active_groups.select(GROUP), GROUP, self.n_groups, "left_semi")
         occ = occurrences(usable, self.spec, F.col(GROUP))
         return materialize(occ)
 
@@ -269,7 +273,7 @@ class Oversampler:
     def picks(self) -> DataFrame:
         """One neighbour per seed, drawn uniformly from its k nearest."""
         ke = self.seed_counts.select(GROUP, "k_eff")
-        cand = self.neighbors.join(ke, GROUP)
+        cand = join_groups(self.neighbors, ke, GROUP, self.n_groups)
         return cand.filter(F.col("rank") == self._pick_rank("s_id", "s_copy")).drop("k_eff")
 
     # -- 7. rounds --------------------------------------------------------
@@ -278,7 +282,7 @@ class Oversampler:
     def seed_rows(self) -> DataFrame:
         """Each seed with ``_r``, its number of synthetic rows."""
         seeds = self.seeds.select(GROUP, ID, COPY)
-        return rows_per_seed(seeds, self.seed_counts, self.options.count, self.options.seed)
+        return rows_per_seed(seeds, self.seed_counts, self.options.count, self.options.seed, self.n_groups)
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -295,7 +299,7 @@ class Oversampler:
             return out.withColumnRenamed(ID, "s_id").withColumnRenamed(COPY, "s_copy")
         keyed = per_seed.withColumnRenamed("s_id", ID).withColumnRenamed("s_copy", COPY)
         rows = expand_rounds(keyed, spread).withColumnRenamed(ID, "s_id").withColumnRenamed(COPY, "s_copy")
-        rows = rows.join(self.seed_counts.select(GROUP, "k_eff"), GROUP)
+        rows = join_groups(rows, self.seed_counts.select(GROUP, "k_eff"), GROUP, self.n_groups)
         rows = rows.withColumn("rank", self._pick_rank("s_id", "s_copy", "round")).drop("k_eff")
         return rows.join(self.neighbors, [GROUP, "s_id", "s_copy", "rank"])
 
@@ -305,8 +309,8 @@ class Oversampler:
         if not s["open_groups"]:
             return 0
         if o.count == "exact":
-            # At most ceil(deficit / seeds) per seed; bounded by the deficit itself.
-            return int(s["max_deficit"] or 0)
+            per_seed = F.when(F.col("s") > 0, F.ceil((F.col("n") - F.col("p")) / F.col("s")))
+            return int(self.seed_counts.agg(F.max(per_seed)).first()[0] or 0)
         return int(s["max_factor"] or 0) + (1 if o.count == "inclusive" else 0)
 
     # -- 8. interpolate ---------------------------------------------------
@@ -327,7 +331,7 @@ class Oversampler:
             rows = rows.withColumn("gap", uniform(o.seed, "gap", GROUP, "s_id", "s_copy", "round"))
         else:
             gaps = walk_gaps(self.spark, self._max_rounds, o.seed)
-            rows = rows.join(F.broadcast(gaps), "round") if self._max_rounds <= 1_000_000 else rows.join(gaps, "round")
+            rows = rows.join(gaps, "round")
         return rows
 
     def _feature_outputs(self, rows: DataFrame) -> list[Column]:
@@ -344,7 +348,7 @@ class Oversampler:
             return self._empty_output()
         rows = self.points
         if self.group_cols:
-            rows = rows.join(self.groups.select(GROUP, *self.group_cols), GROUP)
+            rows = join_groups(rows, self.groups.select(GROUP, *self.group_cols), GROUP, self.n_groups)
         types = dict(self.prepared.dtypes)
         cols: list[Column] = [column(c) for c in self.group_cols]
         cols += [F.lit(None).cast(types[c]).alias(c) for c in spec.keep if c not in self.group_cols]
@@ -357,6 +361,8 @@ class Oversampler:
         return rows.select(*cols)
 
     def _shut_vector_size(self, prepared: DataFrame) -> int:
+        if self.spec.vector_size is not None:
+            return self.spec.vector_size
         col = column(self.spec.vector_col)
         return int(prepared.filter(is_minority(self.spec)).agg(F.max(F.size(col))).first()[0] or 0)
 

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebalance.operators import neighbors as nb
-from rebalance.operators.balance import class_balance, minority_flag
+from rebalance.operators.balance import class_balance
 from rebalance.operators.prepare import TableSpec, occurrences, prepare, usable_condition
 from rebalance.plans.oversample import Options, Oversampler
 from rebalance.session import materialize
 from rebalance.sources.tables import read_table
 
-EMBEDDING_SPEC = TableSpec("label", 1.0, None, "embedding", "vec_id")
+EMBEDDING_SPEC = TableSpec("label", 1.0, None, "embedding", "vec_id", vector_size=64)
 
 
 def _labelled(df: DataFrame, rule: Column, name: str = "label") -> DataFrame:
@@ -47,17 +47,13 @@ def oversample_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _embedding_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = embeddings(spark, tables_dir)
-    prepared = prepare(df, EMBEDDING_SPEC)
-    size = prepared.filter(minority_flag(F.col("label"))).agg(F.max(F.size("embedding"))).first()[0] or 0
-    usable = prepared.filter(usable_condition(EMBEDDING_SPEC, int(size)))
-    return materialize(occurrences(usable, EMBEDDING_SPEC)), int(size)
+    prepared = prepare(embeddings(spark, tables_dir), EMBEDDING_SPEC)
+    return materialize(occurrences(prepared.filter(usable_condition(EMBEDDING_SPEC, EMBEDDING_SPEC.vector_size)), EMBEDDING_SPEC))
 
 
 def embedding_neighbors(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     """k nearest other minority embeddings of each minority embedding, ties to the smaller id."""
-    occ, size = _embedding_occurrences(spark, tables_dir)
-    pairs = nb.knn(occ, k, size=size)
+    pairs = nb.knn(_embedding_occurrences(spark, tables_dir), k, size=EMBEDDING_SPEC.vector_size)
     return pairs.select(
         F.col("s_id").alias("seed_id"), F.col("rank").cast("int"), F.col("n_id").alias("neighbor_id"),
         F.col("_dist").alias("distance"),

@@ -31,11 +31,11 @@ from rebalance.llm.run_index import build, first_owners
 from rebalance.llm.skew import saved
 
 LENGTH = 50
-PART = 16  # bytes of a part that is hashed for the key
+PART = 16  # bytes of a part that is hashed for the key, a multiple of 8
 BLOCK_BYTES = 4_000_000
 BUCKET_KEYS = 150_000  # keys, of all blocks together, that one bucket gets
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
-_MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]  # odd numbers that spread bits
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +80,13 @@ class Block:
         if n <= 0:
             return
         eight = np.ndarray((len(self.text) - 7,), "<u8", self.data, strides=(1,))
-        h = eight[: 1 - PART + 7] * _MIX[0]
-        h ^= h >> np.uint64(29)
-        h += eight[PART - 8 :] * _MIX[1]
-        h ^= h >> np.uint64(32)
-        h *= _MIX[2]
+        parts = len(eight) - PART + 8
+        h = np.zeros(parts, np.uint64)
+        for at in range(0, PART, 8):
+            h += eight[at : at + parts]
+            h *= _MIX[0]
+            h ^= h >> np.uint64(32)
+        h *= _MIX[1]
         h ^= h >> np.uint64(31)
         span, parts = 1, self.length - PART + 1
         while span < parts:

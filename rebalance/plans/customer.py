@@ -36,7 +36,7 @@ from rebalance.operators.prepare import (
 )
 from rebalance.operators.synthesis import seed_sample as sample_of
 from rebalance.plans.oversample import Options, Oversampler
-from rebalance.session import checkpoint_dir, materialize
+from rebalance.session import materialize, shared_folder
 from rebalance.sources.csv import read_csv, write_csv
 from rebalance.sources.tables import read_table
 
@@ -436,7 +436,4 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def _fresh_output(spark: SparkSession, name: str) -> str:
     """A new folder under the cluster's checkpoint folder for one run's output."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
@@ -36,6 +39,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and results between stages.
+
+    Where none is named, a session on one machine gets a new temporary folder; a cluster has to name one.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rebalance-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage where the cluster allows it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rebalance.llm import bpe, packing, pii, simhash, suffix_dedup, toxicity
 from rebalance.llm.jobs import TOXIC
-from rebalance.session import checkpoint_dir
+from rebalance.session import shared_folder
 from rebalance.sources.tables import read_table
 
 
@@ -72,7 +72,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table."""
     docs = read_table(spark, folder, "documents")
-    results = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    results = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{results}/{name}")
         docs = spark.read.parquet(f"{results}/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebalance.llm import bpe, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc, winnowing
-from rebalance.session import checkpoint_dir
+from rebalance.session import shared_folder
 from rebalance.sources.tables import read_table
 
 # Addresses that are decided by hand.
@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives and read back. The archives stay in the checkpoint folder."""
-    archives = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    archives = f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
     warc.write(warc.records(read_table(spark, folder, "pages")), archives)
     return warc.read(spark, archives).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rebalance.session import checkpoint_dir
+from rebalance.session import shared_folder
 
 # A key is heavy if it holds over this share of all rows, so at most
 # 1 / HEAVY_SHARE keys are heavy, whatever the size of the table.
@@ -16,12 +16,8 @@ HEAVY_SHARE = 1 / 2000
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder.
-
-    A lost executor loses none of it. A session without such a folder gets an
-    error from Spark: name one in ``spark.checkpoint.dir``.
-    """
-    checkpoint_dir(df.sparkSession)
+    """``df`` computed once and kept in the session's shared checkpoint folder, so a lost executor loses none of it."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -323,7 +323,7 @@ def oversample_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def oversample_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original code's counts (ceil + 1 rounds per seed) and walking gaps."""
+    """Ceil + 1 rounds per seed and walking gaps, as the method was first coded."""
     return oversample(spark, tables_dir, count="inclusive", gap="walk")
 
 

@@ -181,7 +181,7 @@ class Oversampler:
             return counts.withColumn("usable", F.lit(0).cast("bigint")).withColumn("unusable", F.lit(0).cast("bigint"))
         ok = usable_condition(self.spec, self.vector_size)
         usable = self.minority.groupBy(GROUP).agg(F.count_if(ok).alias("usable"))
-        joined = counts.join(usable, GROUP, "left").fillna(0, ["usable"])
+        joined = join_groups(counts, usable, GROUP, self.n_groups, "left").fillna(0, ["usable"])
         return materialize(joined.withColumn("unusable", F.when(F.col("open"), F.col("p") - F.col("usable")).otherwise(0)))
 
     @cached_property
@@ -248,7 +248,7 @@ class Oversampler:
     def seed_counts(self) -> DataFrame:
         """Per group: p, n, usable, s (number of seeds) and k_eff."""
         s = self.seeds.groupBy(GROUP).agg(F.count(F.lit(1)).alias("s"))
-        g = self.active_groups.join(s, GROUP, "left").fillna(0, ["s"])
+        g = join_groups(self.active_groups, s, GROUP, self.n_groups, "left").fillna(0, ["s"])
         return g.withColumn("k_eff", F.least(F.lit(self.options.k), F.col("usable") - 1).cast("int"))
 
     # -- 5. neighbours ----------------------------------------------------

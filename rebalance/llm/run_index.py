@@ -16,14 +16,14 @@ import numpy as np
 STEP = 7  # bytes that one sort key holds, beside the number of bytes left
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted order of ``keys``, and the place of each key's first equal in it."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    fresh = np.flatnonzero(np.diff(ordered, prepend=ordered[0] + np.uint64(1)))
-    rank = np.empty(len(keys), np.int64)
-    rank[order] = np.repeat(fresh, np.diff(fresh, append=len(keys)))
-    return order, rank
+def _first_keys(text: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The first bytes of every suffix, and how many there are, as numbers that sort alike."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    keys = np.ndarray((len(text),), ">u8", padded, strides=(1,)).astype(np.uint64) & ~np.uint64(0xFF) | np.uint64(STEP)
+    short = np.flatnonzero(left < STEP)
+    beyond = (np.uint64(8) * (8 - left[short]).astype(np.uint64))
+    keys[short] = keys[short] >> beyond << beyond | left[short].astype(np.uint64)
+    return keys
 
 
 def _sort_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,32 +32,36 @@ def _sort_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> tuple[np.
     ``left`` is the number of bytes from each place to its text's end, at which a suffix ends.
     """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(STEP, np.uint8)])
-    keys = np.zeros(n, np.uint64)
-    for i in range(STEP):
-        keys = keys << np.uint64(8) | np.where(left > i, padded[i : n + i], 0).astype(np.uint64)
-    order, rank = _ranks(keys << np.uint64(8) | np.minimum(left, STEP).astype(np.uint64))
+    keys = _first_keys(text, left)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    sizes = np.diff(begins, append=n)
+    rank = np.empty(n, np.int64)
+    rank[order] = np.repeat(begins, sizes)
+    places = np.flatnonzero(np.repeat(sizes > 1, sizes))  # rows of suffixes that are equal so far
     span, first = STEP, None
     while True:
         if span <= length < 2 * span:  # two ranks, overlapping, tell the first bytes
             second = np.where(left > length - span, rank[np.minimum(np.arange(n) + length - span, n - 1)], -1)
             first = rank.copy(), second
-        # Only suffixes that are equal so far are sorted on.
-        sizes = np.diff(np.append(np.flatnonzero(np.bincount(rank, minlength=n)), n))
-        same = np.repeat(sizes > 1, sizes)
-        tied = order[same]
-        if first is not None and (not len(tied) or not (left[tied] > span).any()):
+        tied = order[places]
+        if first is not None and not (left[tied] > span).any():
             break
         if len(tied):
+            # Equal suffixes are sorted by what follows: the rank of the suffix further on.
             ahead = np.where(left[tied] > span, rank[np.minimum(tied + span, n - 1)] + 1, 0)
-            again, places = np.lexsort((ahead, rank[tied])), np.flatnonzero(same)
-            order[places] = tied[again]
-            base, after = rank[tied][again], ahead[again]
-            new = (np.diff(base, prepend=-1) != 0) | (np.diff(after, prepend=-1) != 0)
-            begins = np.flatnonzero(new)
-            rank[order[places]] = np.repeat(places[begins], np.diff(begins, append=len(places)))
+            both = rank[tied] * (n + 1) + ahead
+            again = np.argsort(both)
+            both, tied = both[again], tied[again]
+            order[places] = tied
+            begins = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
+            sizes = np.diff(begins, append=len(places))
+            rank[tied] = np.repeat(places[begins], sizes)
+            places = places[np.repeat(sizes > 1, sizes)]
         span *= 2
-    order = order[np.lexsort((order, rank[order]))]
+    tied = order[places]
+    order[places] = tied[np.argsort(rank[tied] * n + tied)]
     return order, *first
 
 
@@ -66,6 +70,7 @@ class RunIndex:
     """Runs of the transform, in order of their first rows."""
 
     begins: np.ndarray  # the run's first row
+    run_of: np.ndarray  # for each row, how many runs begin before or at it, less one
     leads_to: np.ndarray  # the row of the suffix that is longer by the character before
     first_owner: np.ndarray  # the smallest owner of the run's first bytes
     entries: np.ndarray  # for each text, the row of its last byte
@@ -85,7 +90,9 @@ def build(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int)
     contexts = np.flatnonzero(context)
     smallest = np.minimum.reduceat(np.repeat(owners, sizes)[order], contexts)
     begins = np.flatnonzero(context | change(before))
-    return RunIndex(begins, row[order[begins] - 1], smallest[np.searchsorted(contexts, begins, "right") - 1], row[ends - 1])
+    starts = np.zeros(n, np.int32)
+    starts[begins] = 1
+    return RunIndex(begins, np.cumsum(starts, dtype=np.int32) - 1, row[order[begins] - 1], smallest[np.searchsorted(contexts, begins, "right") - 1], row[ends - 1])
 
 
 def first_owners(index: RunIndex, sizes: np.ndarray) -> np.ndarray:
@@ -99,7 +106,7 @@ def first_owners(index: RunIndex, sizes: np.ndarray) -> np.ndarray:
     row, place, size = index.entries[by_size], ends[by_size] - 1, sizes[by_size]
     active = len(size)
     for step in range(1, int(size[0]) + 1 if len(size) else 1):
-        run = np.searchsorted(index.begins, row[:active], "right") - 1
+        run = index.run_of[row[:active]]
         out[place[:active]] = index.first_owner[run]
         active = int(np.searchsorted(-size, -step, "left"))
         row = index.leads_to[run[:active]] + row[:active] - index.begins[run[:active]]

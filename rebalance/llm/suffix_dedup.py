@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,9 +160,10 @@ def _search(length: int) -> Callable[[pa.Table], pa.Table]:
     """Of a bucket's pieces, the parts whose strings begin in a document with a smaller id."""
 
     def run(table: pa.Table) -> pa.Table:
-        read = lambda c, t: [np.frombuffer(x.as_py(), t) for x in table.column(c)]
-        owner, size, begin = (np.concatenate(read(c, "<i8")) for c in ("owners", "sizes", "begins"))
-        row = np.repeat(np.arange(table.num_rows), [len(x) // 8 for x in table.column("owners").to_pylist()])
+        read = lambda c, t: [np.frombuffer(zstandard.decompress(x.as_py()), t) for x in table.column(c)]
+        owners_of = read("owners", "<i8")
+        owner, size, begin = np.concatenate(owners_of), *(np.concatenate(read(c, "<i8")) for c in ("sizes", "begins"))
+        row = np.repeat(np.arange(table.num_rows), [len(x) for x in owners_of])
         text = np.concatenate(read("pieces", np.uint8))
         # Pieces in order of their documents. Equal ones are indexed once, for the first.
         at = np.cumsum(size) - size
@@ -234,9 +236,9 @@ def _find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         sent = use[~block.copies(use)]
         order, at, bucket = _by_bucket(block.key[sent], buckets)
         begin, size, owner = block.begin[sent], (block.end - block.begin)[sent], block.order[block.doc[sent]]
-        pack = lambda x: [p.astype("<i8").tobytes() for p in np.split(x[order], at[1:])]
+        pack = lambda x: [zstandard.compress(p.astype("<i8").tobytes()) for p in np.split(x[order], at[1:])]
         if len(at):
-            pieces = [block.text[_ragged(begin[p], size[p])].tobytes() for p in np.split(order, at[1:])]
+            pieces = [zstandard.compress(block.text[_ragged(begin[p], size[p])].tobytes()) for p in np.split(order, at[1:])]
             yield {"block": [row["block"]] * len(at), "bucket": bucket, "owners": pack(owner), "sizes": pack(size), "begins": pack(begin), "pieces": pieces}
 
     types = {"block": pa.int64(), "bucket": pa.int64()} | {c: pa.binary() for c in ("owners", "sizes", "begins", "pieces")}

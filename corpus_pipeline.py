@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebalance.llm import bpe, packing, pii, simhash, suffix_dedup, toxicity
@@ -19,12 +19,6 @@ from rebalance.session import shared_folder
 from rebalance.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs``, taken from ``rows``, with a new text and its number of characters."""
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return rows.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't take for toxic."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
@@ -42,9 +36,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds; the text of some is then empty."""
     kept = suffix_dedup.remove_repeats(docs, length=50, whole_characters=True)
-    changed = kept.filter("n_removed > 0").select("id", "text_crc32", F.col("kept").cast("string").alias("kept")).dropDuplicates(["id", "text_crc32"])
-    same = (docs["doc_id"] == changed["id"]) & (F.crc32(docs["text"]) == changed["text_crc32"])
-    return _with_text(docs, docs.join(changed, same, "left"), F.coalesce(changed["kept"], docs["text"]))
+    texts = kept.select("id", "text_crc32", F.col("kept").cast("string").alias("kept")).dropDuplicates(["id", "text_crc32"])
+    # The texts come from there, so only the other columns of the documents are shuffled.
+    others = docs.select(
+        F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc32"),
+        F.col("text").isNull().alias("no_text"),
+    )
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("crc32") == F.col("text_crc32"))
+    text = F.when(~F.col("no_text"), F.col("kept"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return others.join(texts, same, "left").select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

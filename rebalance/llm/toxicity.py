@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -94,9 +95,12 @@ def train(texts: list[str], labels: np.ndarray, *, size: int = 4, epochs: int =
     doc = np.repeat(np.arange(len(texts)), [len(r) for r in rows])
     word, times = np.concatenate(rows).T
     share_of = (times / total[doc]).astype(np.float32)
-    ids = [grams(w) for w in known]
-    n_grams = np.array([len(x) for x in ids])
-    gram, place = np.unique(np.concatenate(ids), return_inverse=True)
+    ids, n_grams = array("i"), np.empty(len(known), np.int64)
+    for w, i in known.items():
+        found = grams(w)
+        n_grams[i] = len(found)
+        ids.extend(found)
+    gram, place = np.unique(np.frombuffer(ids, np.int32), return_inverse=True)
     # Sums by document, word and n-gram run over columns sorted by each.
     by_word, by_gram = np.argsort(word, kind="stable"), np.argsort(place, kind="stable")
     owner = np.repeat(np.arange(len(known)), n_grams)[by_gram]

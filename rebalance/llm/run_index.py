@@ -37,7 +37,7 @@ def _sort_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> tuple[np.
     ordered = keys[order]
     begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     sizes = np.diff(begins, append=n)
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32)
     rank[order] = np.repeat(begins, sizes)
     places = np.flatnonzero(np.repeat(sizes > 1, sizes))  # rows of suffixes that are equal so far
     span, first = STEP, None
@@ -51,7 +51,7 @@ def _sort_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> tuple[np.
         if len(tied):
             # Equal suffixes are sorted by what follows: the rank of the suffix further on.
             ahead = np.where(left[tied] > span, rank[np.minimum(tied + span, n - 1)] + 1, 0)
-            both = rank[tied] * (n + 1) + ahead
+            both = rank[tied].astype(np.int64) * (n + 1) + ahead
             again = np.argsort(both)
             both, tied = both[again], tied[again]
             order[places] = tied
@@ -61,7 +61,7 @@ def _sort_suffixes(text: np.ndarray, left: np.ndarray, length: int) -> tuple[np.
             places = places[np.repeat(sizes > 1, sizes)]
         span *= 2
     tied = order[places]
-    order[places] = tied[np.argsort(rank[tied] * n + tied)]
+    order[places] = tied[np.argsort(rank[tied].astype(np.int64) * n + tied)]
     return order, *first
 
 
@@ -82,14 +82,15 @@ def build(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int)
     n = len(text)
     left = np.repeat(ends, sizes) - np.arange(n)
     order, one, two = _sort_suffixes(text, left, length)
-    row = np.empty(n, np.int64)
+    row = np.empty(n, np.int32)
     row[order] = np.arange(n)
-    before = np.where(left[order] == np.repeat(sizes, sizes)[order], -1, text[order - 1].astype(np.int16))
-    change = lambda x: np.diff(x, prepend=x[0] - 1) != 0
+    before = np.concatenate([[-1], text[:-1]]).astype(np.int16)
+    before[ends - sizes] = -1  # a text's first byte has none before it
+    change = lambda x: np.concatenate([[True], x[1:] != x[:-1]])
     context = change(one[order]) | change(two[order])
     contexts = np.flatnonzero(context)
     smallest = np.minimum.reduceat(np.repeat(owners, sizes)[order], contexts)
-    begins = np.flatnonzero(context | change(before))
+    begins = np.flatnonzero(context | change(before[order]))
     starts = np.zeros(n, np.int32)
     starts[begins] = 1
     return RunIndex(begins, np.cumsum(starts, dtype=np.int32) - 1, row[order[begins] - 1], smallest[np.searchsorted(contexts, begins, "right") - 1], row[ends - 1])

@@ -3,7 +3,8 @@
 Rules decide the addresses they fit. For the others, each host's paths form a
 tree. Variable segments, such as numbers, become wildcards. Branches that look
 like their siblings, in what follows below them and in how many labelled pages are
-bad, are merged, so that their labels count together. A template is
+bad, are merged, so that their labels count together. A branch without labels says nothing about
+its pages, so it isn't merged with labelled ones, unless it is rare. A template is
 rejected if the share of bad pages among its labelled ones, smoothed towards the share overall, is high.
 All of it is Spark expressions, joins and sums; the tree holds one row for each
 distinct template, not for each page.
@@ -58,7 +59,8 @@ def templates(pages: DataFrame, *, depth: int = 3, rare: int = 5, alike: float =
 
     ``pages`` has ``host``, ``shape`` (an array of generalised segments) and ``bad`` (null: not labelled).
     Level by level, a branch becomes ``*`` if it has under ``rare`` pages, or if its pages differ from those
-    of all its siblings by at most ``alike``. Returns ``key`` (host and shape), ``template``, and the counts ``n``, ``labelled`` and ``bad``.
+    of all its siblings by at most ``alike``. Where any page is labelled, that takes at least ``rare`` labels
+    in the branch and as many in its siblings. Returns ``key`` (host and shape), ``template``, and the counts ``n``, ``labelled`` and ``bad``.
     """
     sums = lambda: (F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     one = pages.select("host", "shape", F.lit(1).alias("n"), F.col("bad").isNotNull().cast("int").alias("labelled"), F.coalesce(F.col("bad").cast("int"), F.lit(0)).alias("bad"))
@@ -77,8 +79,10 @@ def templates(pages: DataFrame, *, depth: int = 3, rare: int = 5, alike: float =
         ))
         share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
         apart = sum((F.abs(share(f"k{i}", "n") - share(f"all_k{i}", "all_n")) for i in range(3)), F.lit(0.0)) / 2
-        worse = F.when(F.col("labelled") > 0, F.abs(share("bad", "labelled") - share("all_bad", "all_labelled"))).otherwise(0.0)
-        merged = (F.col("n") < rare) | (F.greatest(apart, worse) <= alike)
+        others = F.col("all_labelled") - F.col("labelled")
+        worse = F.abs(share("bad", "labelled") - F.coalesce(F.try_divide(F.col("all_bad") - F.col("bad"), others), F.lit(0.0)))
+        known = F.least(F.col("labelled"), others) >= rare
+        merged = (F.col("n") < rare) | ((apart <= alike) & ((F.col("all_labelled") == 0) | (known & (worse <= alike))))
         named = F.when(F.col("branch") == "", "").otherwise(F.when(merged, "*").otherwise(F.col("branch")))
         names = saved(lookup(branches, parents, "at", "children", "node").select("node", "rows", named.alias("name")))
         tree = lookup(tree, names, "node", "rows", "shape").withColumn("at", F.concat_ws("/", "at", "name"))

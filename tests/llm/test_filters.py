@@ -161,11 +161,21 @@ def test_addresses(spark):
 
 
 def test_templates_with_bad_labels_are_rejected(spark):
-    rows = [f"http://shop.test/{a}/{i}" for a in ("bad", "worse") for i in range(60)] + [f"http://news.test/{a}/{i}.html" for a in ("x", "y") for i in range(60)]
+    rows = [f"http://shop.test/{a}/{i}" for a in ("bad", "worse", "unknown") for i in range(60)] + [f"http://shop.test/rare{a}/{i}" for a in "abc" for i in range(2)]
+    rows += [f"http://news.test/{a}/{i}.html" for a in ("x", "y") for i in range(60)]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
-    found = urls.judge(pages, {"shop.test/bad/": "block", "news.test/x/": "allow"})
-    assert {(r["host"], r["verdict"]) for r in found.select("host", "verdict").distinct().collect()} == {("shop.test", "block"), ("news.test", "allow")}
-    assert found.filter("host = 'shop.test'").select("template").distinct().count() == 1
+    found = urls.judge(pages, {"shop.test/bad/": "block", "shop.test/worse/": "block", "news.test/x/": "allow"}).withColumn("branch", F.split("path", "/")[1])
+    blocked = {r["branch"] for r in found.filter("verdict = 'block'").select("branch").distinct().collect()}
+    assert blocked == {"bad", "worse", "rarea", "rareb", "rarec"}  # not what has no labels but pages enough
+    assert found.filter("verdict = 'block'").select("template").distinct().count() == 1
+
+
+def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
+    rows = [f"http://{host}.test/{a}/{i}" for host, n in (("small", 6), ("large", 90)) for a in ("de", "en", "fr") for i in range(n)]
+    rows += [f"http://large.test/it/{i}" for i in range(3)] + [f"http://good.test/{i}" for i in range(90)]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
+    found = urls.judge(pages, {"small.test/de/": "block", "large.test/de/": "block", "good.test/": "allow"})
+    assert found.filter("verdict = 'block'").select(F.split("path", "/")[1]).distinct().collect() == [("de",)]
 
 
 def test_toxicity_finds_unseen_misspellings(spark, odd_docs, no_docs):

@@ -11,6 +11,8 @@ of one key. The work then runs in these steps:
 2. Keys that occur in one document only are sorted out; just the keys travel.
 3. The pieces of the others go to the bucket of their key. Each bucket builds a run-length index (see
    :mod:`rebalance.llm.run_index`) over its pieces and streams them through it, to find the first document of every string.
+   Pieces of heavy keys, such as those around a phrase that many documents hold, would be too much for one bucket: their
+   strings are dealt out one by one instead, by a hash of the whole string.
 4. What is found goes back to the blocks, which cut it out.
 
 Copies of a piece within a block are sent once, so a passage that
@@ -35,6 +37,8 @@ LENGTH = 50
 PART = 16  # bytes of a part that is hashed for the key, a multiple of 8
 BLOCK_BYTES = 4_000_000
 BUCKET_KEYS = 150_000  # keys, of all blocks together, that one bucket gets
+HEAVY_PART = 10  # a key is heavy if its distinct pieces, summed over blocks, are over a tenth of that
+STRINGS = 7  # single strings that a bucket gets at most on average, for each key that others get
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]  # odd numbers that spread bits
 
@@ -114,6 +118,28 @@ class Block:
         last = np.append(first[1:], len(key)) - 1
         return key[first], doc[first] != doc[last] if len(key) else np.zeros(0, bool)
 
+    def counts(self, key: np.ndarray) -> np.ndarray:
+        """How many distinct pieces the block has of each key from :meth:`keys`."""
+        which = np.searchsorted(key, self.key)
+        n = np.bincount(which, minlength=len(key))
+        many = np.flatnonzero(n[which] > 4)  # few pieces are counted with their copies
+        distinct = {self.data[a:b]: k for a, b, k in zip(self.begin[many].tolist(), self.end[many].tolist(), which[many].tolist())}
+        return np.where(n > 4, np.bincount(np.fromiter(distinct.values(), np.int64, len(distinct)), minlength=len(key)), n)
+
+    def strings(self, pieces: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct strings of these pieces, the first document of each and how many places it has there.
+
+        Then those places, string by string, and the places of strings that an earlier document of the block holds.
+        """
+        n = (self.end - self.begin)[pieces] - self.length + 1
+        at, owner = _ragged(self.begin[pieces], n), np.repeat(self.order[self.doc[pieces]], n)
+        ids: dict[bytes, int] = {}
+        same = np.array([ids.setdefault(self.data[a : a + self.length], len(ids)) for a in at.tolist()], np.int64)
+        owners = owner[np.unique(same, return_index=True)[1]]  # the texts are in order of their documents
+        later = owner > owners[same]
+        mine = same[~later]
+        return list(ids), owners, np.bincount(mine, minlength=len(ids)), at[~later][np.argsort(mine, kind="stable")], at[later]
+
     def copies(self, pieces: np.ndarray) -> np.ndarray:
         """Which of these pieces an earlier document of the block holds as well."""
         begin, end, owner = self.begin[pieces], self.end[pieces], self.order[self.doc[pieces]]
@@ -148,18 +174,54 @@ def _of_blocks(length: int, run: Callable[[Block, dict], Iterator[dict]], types:
     return over
 
 
-def _shared_keys(table: pa.Table) -> pa.Table:
-    """Of a bucket's keys, which each block shares with another."""
-    keys = [np.frombuffer(k.as_py(), "<u8") for k in table.column("keys")]
-    _, place, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = np.split(n[place] > 1, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "shared": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())})
+def _shared_keys(most: int) -> Callable[[pa.Table], pa.Table]:
+    """Of a bucket's keys, which each block shares with another, and which have over ``most`` pieces."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), "<u8") for k in table.column("keys")]
+        counts = np.concatenate([np.frombuffer(zstandard.decompress(c.as_py()), "<u4") for c in table.column("counts")])
+        _, place, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        cut = np.cumsum([len(k) for k in keys])[:-1]
+        bits = lambda x: pa.array([np.packbits(s).tobytes() if s.any() else None for s in np.split(x[place], cut)], pa.binary())
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "shared": bits(n > 1), "heavy": bits(np.bincount(place, counts) > most)})
+
+    return run
+
+
+def _ranges(table: pa.Table, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> pa.Table:
+    """Ranges of bytes, packed for each row's block."""
+    order = np.argsort(rows, kind="stable")
+    cut = np.searchsorted(rows[order], np.arange(1, table.num_rows))
+    pack = lambda x: pa.array([p.astype("<i8").tobytes() for p in np.split(x[order], cut)], pa.binary())
+    return pa.table({"block": table.column("block"), "lows": pack(lows), "highs": pack(highs)})
+
 
+def _search_strings(table: pa.Table, length: int) -> pa.Table:
+    """Of a bucket's single strings, the places of those that a document with a smaller id holds as well."""
+    read = lambda c: [np.frombuffer(zstandard.decompress(x.as_py()), "<i8") for x in table.column(c)]
+    owners_of, size, begin = read("owners"), np.concatenate(read("sizes")), np.concatenate(read("begins"))
+    owner, row = np.concatenate(owners_of), np.repeat(np.arange(table.num_rows), [len(x) for x in owners_of])
+    ids: dict[bytes, int] = {}
+    texts = (zstandard.decompress(x.as_py()) for x in table.column("pieces"))
+    same = np.array([ids.setdefault(text[a : a + length], len(ids)) for text in texts for a in range(0, len(text), length)], np.int64)
+    first = np.full(len(ids), NO_ID)
+    np.minimum.at(first, same, owner)
+    gone = np.repeat(owner > first[same], size)
+    return _ranges(table, np.repeat(row, size)[gone], begin[gone], begin[gone] + length)
 
-def _search(length: int) -> Callable[[pa.Table], pa.Table]:
-    """Of a bucket's pieces, the parts whose strings begin in a document with a smaller id."""
+
+def _search(length: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Of a bucket's pieces, the parts whose strings begin in a document with a smaller id. 
+
+    Buckets from ``buckets`` on hold single strings; those below 0 hold ranges that a block found by itself.
+    """
 
     def run(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() < 0:
+            own = lambda c: pa.array([zstandard.decompress(x.as_py()) for x in table.column(c)], pa.binary())
+            return pa.table({"block": table.column("block"), "lows": own("begins"), "highs": own("sizes")})
+        if table.column("bucket")[0].as_py() >= buckets:
+            return _search_strings(table, length)
         read = lambda c, t: [np.frombuffer(zstandard.decompress(x.as_py()), t) for x in table.column(c)]
         owners_of = read("owners", "<i8")
         owner, size, begin = np.concatenate(owners_of), *(np.concatenate(read(c, "<i8")) for c in ("sizes", "begins"))
@@ -197,46 +259,72 @@ def _search(length: int) -> Callable[[pa.Table], pa.Table]:
         rows = np.concatenate([row[whole], np.repeat(row, n)])
         lows = np.concatenate([begin[whole], low[pick] + shift])
         highs = np.concatenate([(begin + size)[whole], high[pick] + shift])
-        order = np.argsort(rows, kind="stable")
-        cut = np.searchsorted(rows[order], np.arange(1, table.num_rows))
-        pack = lambda x: pa.array([p.astype("<i8").tobytes() for p in np.split(x[order], cut)], pa.binary())
-        return pa.table({"block": table.column("block"), "lows": pack(lows), "highs": pack(highs)})
+        return _ranges(table, rows, lows, highs)
 
     return run
 
 
-def _find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """The blocks of all documents, and for each block the ranges of bytes to remove, as packed numbers."""
+def _deal_pieces(docs: DataFrame, id_col: str, text_col: str, length: int, bucket_keys: int) -> tuple[DataFrame, DataFrame, int]:
+    """The blocks of all documents, their pieces dealt to buckets, and the first bucket of single strings."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     blocks = rows.mapInArrow(_blocks, "ids array<bigint>, sizes array<bigint>, text binary")
     blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()))
     total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
-    buckets = max(1, 2 * total // (length - PART + 1) // BUCKET_KEYS)
+    buckets = max(1, 2 * total // (length - PART + 1) // bucket_keys)
+    string_buckets = 1 + total // (STRINGS * bucket_keys)
 
     def emit_keys(block: Block, row: dict) -> Iterator[dict]:
         block.cut()
         key, _ = block.keys()
         order, at, bucket = _by_bucket(key, buckets)
         if len(at):
-            yield {"block": [row["block"]] * len(at), "bucket": bucket, "keys": [k.tobytes() for k in np.split(key[order], at[1:])]}
-
-    keys = blocks.mapInArrow(_of_blocks(length, emit_keys, {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary()}), "block bigint, bucket bigint, keys binary")
-    shared = keys.groupBy("bucket").applyInArrow(_shared_keys, "block bigint, bucket bigint, shared binary")
-    marks = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "shared")).alias("marks"))
+            counts = [zstandard.compress(n.astype("<u4").tobytes()) for n in np.split(block.counts(key)[order], at[1:])]
+            yield {"block": [row["block"]] * len(at), "bucket": bucket, "keys": [k.tobytes() for k in np.split(key[order], at[1:])], "counts": counts}
+
+    types = {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    keys = blocks.mapInArrow(_of_blocks(length, emit_keys, types), "block bigint, bucket bigint, keys binary, counts binary")
+    shared = keys.groupBy("bucket").applyInArrow(_shared_keys(bucket_keys // HEAVY_PART), "block bigint, bucket bigint, shared binary, heavy binary")
+    marks = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "shared", "heavy")).alias("marks"))
+
+    pack_all = lambda xs: [zstandard.compress(x.astype("<i8").tobytes()) for x in xs]
+
+    def emit_strings(block: Block, number: int, pieces: np.ndarray) -> Iterator[dict]:
+        texts, owner, size, places, known = block.strings(pieces)
+        if len(known):  # an earlier document of the block has them; those that overlap or touch become one range
+            new = np.flatnonzero(np.diff(known, prepend=-length - 1) > length)
+            last = known[np.append(new[1:], len(known)) - 1]
+            yield {"block": [number], "bucket": [-1 - number], "owners": [None], "sizes": pack_all([last + length]), "begins": pack_all([known[new]]), "pieces": [None]}
+        if texts:
+            bucket = np.array([zlib.crc32(t) for t in texts], np.int64) % string_buckets
+            order = np.argsort(bucket, kind="stable")
+            at = np.flatnonzero(np.diff(bucket[order], prepend=-1) != 0)
+            split = np.split(order, at[1:])
+            first = np.cumsum(size) - size
+            yield {
+                "block": [number] * len(at), "bucket": buckets + bucket[order][at], "owners": pack_all(owner[p] for p in split), "sizes": pack_all(size[p] for p in split),
+                "begins": pack_all(places[_ragged(first[p], size[p])] for p in split), "pieces": [zstandard.compress(b"".join(texts[i] for i in p.tolist())) for p in split],
+            }
 
     def emit_pieces(block: Block, row: dict) -> Iterator[dict]:
         block.cut()
         key, common = block.keys()
         order, at, bucket = _by_bucket(key, buckets)
-        marked = {m["bucket"]: m["shared"] for m in row["marks"] or []}
+        marked = {m["bucket"]: m for m in row["marks"] or []}
+        heavy = np.zeros(len(key), bool)
         for b, rows in zip(bucket.tolist(), np.split(order, at[1:]) if len(at) else []):
-            common[rows] |= np.unpackbits(np.frombuffer(marked[b], np.uint8), count=len(rows)).astype(bool)
+            for flags, c in ((common, "shared"), (heavy, "heavy")):
+                if marked[b][c] is not None:
+                    flags[rows] |= np.unpackbits(np.frombuffer(marked[b][c], np.uint8), count=len(rows)).astype(bool)
         use = np.flatnonzero(common[np.searchsorted(key, block.key)]) if len(key) else np.zeros(0, np.int64)
         # Copies of a piece in later documents of the block needn't travel: they go whole, see remove_repeats().
         sent = use[~block.copies(use)]
+        if heavy.any():
+            single = heavy[np.searchsorted(key, block.key[sent])]
+            yield from emit_strings(block, row["block"], sent[single])
+            sent = sent[~single]
         order, at, bucket = _by_bucket(block.key[sent], buckets)
         begin, size, owner = block.begin[sent], (block.end - block.begin)[sent], block.order[block.doc[sent]]
-        pack = lambda x: [zstandard.compress(p.astype("<i8").tobytes()) for p in np.split(x[order], at[1:])]
+        pack = lambda x: pack_all(np.split(x[order], at[1:]))
         if len(at):
             pieces = [zstandard.compress(block.text[_ragged(begin[p], size[p])].tobytes()) for p in np.split(order, at[1:])]
             yield {"block": [row["block"]] * len(at), "bucket": bucket, "owners": pack(owner), "sizes": pack(size), "begins": pack(begin), "pieces": pieces}
@@ -245,18 +333,25 @@ def _find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     pieces = blocks.join(marks, "block", "left").mapInArrow(
         _of_blocks(length, emit_pieces, types), "block bigint, bucket bigint, owners binary, sizes binary, begins binary, pieces binary"
     )
-    found = pieces.groupBy("bucket").applyInArrow(_search(length), "block bigint, lows binary, highs binary")
+    return blocks, pieces, buckets
+
+
+def _find_repeats(docs: DataFrame, *, id_col: str, text_col: str, length: int, bucket_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of all documents, and for each block the ranges of bytes to remove, as packed numbers."""
+    blocks, pieces, buckets = _deal_pieces(docs, id_col, text_col, length, bucket_keys)
+    found = pieces.groupBy("bucket").applyInArrow(_search(length, buckets), "block bigint, lows binary, highs binary")
     return blocks, found.groupBy("block").agg(F.collect_list(F.struct("lows", "highs")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """Cut repeated passages out of every document.
 
     Returns ``id``, ``text_crc32`` (of the whole text), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that remain. With
     ``whole_characters`` only characters that are covered in full go, so that ``kept`` stays text. Null texts count as
-    empty, rows with one id do not remove each other's text, and those without an id count as last.
+    empty, rows with one id do not remove each other's text, and those without an id count as last. ``bucket_keys`` sets
+    how much one task gets at a time, not what is found.
     """
-    blocks, ranges = _find_repeats(docs, id_col=id_col, text_col=text_col, length=length)
+    blocks, ranges = _find_repeats(docs, id_col=id_col, text_col=text_col, length=length, bucket_keys=bucket_keys)
 
     def remove(block: Block, row: dict) -> Iterator[dict]:
         block.cut()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from rebalance.llm import run_index, simhash, suffix_dedup
 from rebalance.llm.components import components
@@ -114,6 +116,25 @@ def test_repeated_passages(spark, monkeypatch, block_bytes):
         bytes(r["kept"]).decode()
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_phrase_in_most_documents_is_dealt_out(spark, partitions):
+    random.seed(partitions)
+    some = lambda n: "".join(random.choices("abcdefghij", k=n))
+    phrase, licence = some(30), some(90)
+    rows = [(i // 2 if i % 7 == 0 else i, some(60) + random.choice([phrase, licence, licence * 2]) + some(60)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(partitions)
+    found = suffix_dedup.remove_repeats(docs, bucket_keys=200).collect()
+    assert sorted((r["id"], bytes(r["kept"])) for r in found) == sorted(_without_repeats([(i, t.encode()) for i, t in rows]))
+    # No bucket gets a piece from most of the documents.
+    _, pieces, first_of_strings = suffix_dedup._deal_pieces(docs, "doc_id", "text", 50, 200)
+    sent = [(r["bucket"], len(zstandard.decompress(r["owners"])) // 8) for r in pieces.filter("bucket >= 0").collect()]
+    most = Counter()
+    for bucket, n in sent:
+        most[bucket] += n
+    assert max(n for b, n in most.items() if b < first_of_strings) < 200
+    assert max(n for b, n in most.items() if b >= first_of_strings) < 200 * suffix_dedup.STRINGS
+
+
 def test_repeats_of_odd_rows(odd_docs, no_docs):
     found = {r["id"]: r for r in suffix_dedup.remove_repeats(odd_docs).collect()}
     assert found[7]["kept"] == b"" and found[1]["n_removed"] == 0 and found[9]["n_removed"] == 0 and found[2]["n_bytes"] == 0

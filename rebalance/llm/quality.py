@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebalance.llm.skew import HEAVY_SHARE, saved
+from rebalance.llm.skew import lookup, saved
 
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 8  # words of a passage that counts as repeated
@@ -99,20 +99,15 @@ def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", la
     A language's reference is the median of each share over its documents of at least
     ``min_words`` words, so a part of junk doesn't sway it. A document is dropped if the root mean square of its two
     distances exceeds ``max_distance + slack / n_words``: chance alone moves a short text's histogram away. Shorter documents say too little for a comparison and are judged by the base
-    rules alone; so are rare languages (see ``HEAVY_SHARE``). A null
-    language is one of its own. An empty table stays empty.
+    rules alone. A null language is one of its own. An empty table stays empty.
     """
     found = saved(measures(docs, id_col=id_col, text_col=text_col, lang_col=lang_col)).withColumn("lang", F.coalesce("lang", F.lit("")))
     long_enough = F.col("n_words") >= min_words
-    total = found.filter(long_enough).count()
-    middle = lambda c, n: F.array(*(F.coalesce(F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000), F.lit(0.0)) for i in range(n)))
-    # At most 1 / HEAVY_SHARE languages have so many documents, so the references are a small table.
-    references = found.filter(long_enough).groupBy("lang").agg(
-        F.count("*").alias("_n"), middle("classes", len(CLASSES) + 2).alias("_classes"), middle("common", 11).alias("_common")
-    ).filter(F.col("_n") >= F.lit(total * HEAVY_SHARE))
-    references = references.select("lang", _shares(F.col("_classes")).alias("_classes"), _shares(F.col("_common")).alias("_common"))
+    middle = lambda c, n: F.array(*(F.coalesce(F.percentile_approx(F.when(long_enough, F.get(c, F.lit(i))), 0.5, 1000), F.lit(0.0)) for i in range(n)))
+    references = found.groupBy("lang").agg(F.count("*").alias("_n"), middle("classes", len(CLASSES) + 2).alias("_classes"), middle("common", 11).alias("_common"))
+    references = saved(references.select("lang", "_n", _shares(F.col("_classes")).alias("_classes"), _shares(F.col("_common")).alias("_common")))
     apart = lambda mine, reference: F.when(long_enough, distance(F.col(mine), F.col(reference)))
-    judged = found.join(F.broadcast(references), "lang", "left").withColumns({
+    judged = lookup(found, references, "lang", "_n", "id").withColumns({
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
         "class_distance": apart("classes", "_classes"),
         "common_distance": apart("common", "_common"),

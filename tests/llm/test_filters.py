@@ -100,6 +100,17 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert kept == set(range(60))
 
 
+def test_rare_languages_are_checked_too(spark):
+    random.seed(8)
+    words = ["talo", "joki", "aamu", "ja", "on", "se"]
+    rare = [" ".join(random.choices(words, k=200)) for _ in range(8)] + [" ".join(w + "$$$" for w in random.choices(words, k=200))]
+    common = " ".join(random.choices(quality.COMMON["en"], k=60))
+    docs = spark.range(30_000).select("id", F.lit(common).alias("text"), F.lit("en").alias("lang"))
+    docs = docs.union(spark.createDataFrame([(-i, t, "fi") for i, t in enumerate(rare, 1)], "id bigint, text string, lang string"))
+    found = quality.judge(docs, id_col="id").filter("id < 0").collect()
+    assert {r["id"]: r["kept"] for r in found} == {-i: i < 9 for i in range(1, 10)}
+
+
 def test_distance_of_histograms(spark):
     row = spark.range(1).select(
         quality.distance(F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))).alias("far"),

@@ -93,12 +93,13 @@ def _repeated(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
 
-def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_distance: float = 0.15, slack: float = 9.0) -> DataFrame:
+def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_distance: float = 0.19, chance: float = 1.7) -> DataFrame:
     """Judge every document: the counts of :func:`measures`, ``base_failed``, two distances and ``kept``.
 
     A language's reference is the median of each share over its documents of at least
     ``min_words`` words, so a part of junk doesn't sway it. A document is dropped if the root mean square of its two
-    distances exceeds ``max_distance + slack / n_words``: chance alone moves a short text's histogram away. Shorter documents say too little for a comparison and are judged by the base
+    distances exceeds both ``max_distance`` and ``chance / sqrt(n_words)``: chance alone moves a short text's histogram away, for
+    clean texts by about 1.07 / sqrt(n_words) in the middle, and rarely by over 1.7 / sqrt(n_words). Shorter documents say too little for a comparison and are judged by the base
     rules alone. A null language is one of its own. An empty table stays empty.
     """
     found = saved(measures(docs, id_col=id_col, text_col=text_col, lang_col=lang_col)).withColumn("lang", F.coalesce("lang", F.lit("")))
@@ -113,7 +114,7 @@ def judge(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", la
         "common_distance": apart("common", "_common"),
     })
     both = F.sqrt((F.col("class_distance") ** 2 + F.coalesce("common_distance", "class_distance") ** 2) / 2)
-    far = F.coalesce(both > max_distance + slack / F.col("n_words"), F.lit(False))
+    far = F.coalesce(both > F.greatest(F.lit(max_distance), chance / F.sqrt("n_words")), F.lit(False))
     return judged.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far).alias("kept"), "class_distance", "common_distance",

@@ -100,6 +100,15 @@ def test_text_unlike_its_language_is_dropped(spark):
     assert kept == set(range(60))
 
 
+def test_short_junk_is_dropped(spark):
+    random.seed(9)
+    words = quality.COMMON["en"] * 2 + ["house", "river", "morning", "walk", "quiet", "under"]
+    prose = [" ".join(random.choices(words, k=60)) for _ in range(100)]
+    junk = [" ".join(w + " |" * (i % 2) for i, w in enumerate(random.choices(words, k=40))) for _ in range(4)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + junk)], "doc_id int, text string, lang string")
+    assert {r["id"] for r in quality.judge(docs).filter("kept").collect()} == set(range(100))
+
+
 def test_rare_languages_are_checked_too(spark):
     random.seed(8)
     words = ["talo", "joki", "aamu", "ja", "on", "se"]

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc, winnowing
+from rebalance.llm import bpe, decontaminate, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc, winnowing
 from rebalance.session import shared_folder
 from rebalance.sources.tables import read_table
 
@@ -93,3 +93,14 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 bytes or more that an earlier document holds."""
     rows = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), length=50)
     return rows.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that also stand in a benchmark item, ten or more in a row, and the items found."""
+    found = decontaminate.find(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["begin"])
+    names = F.array_join(F.transform("items", lambda i: i.cast("string")), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "longest",
+    )

@@ -162,6 +162,8 @@ def vector_knn(
     radius_scale: float = 1.0,
     max_axes: int = 3,
     held: list[DataFrame] | None = None,
+    between: bool = False,
+    visits: list[DataFrame] | None = None,
 ) -> DataFrame:
     """k nearest other distinct points of every seed point.
 
@@ -173,7 +175,8 @@ def vector_knn(
     radius for an approximate, cheaper search. ``layout`` is the largest group
     size, the coordinates by falling variance and the number of groups, when already known.
     Persisted intermediates are appended to ``held``; the caller releases them
-    after materialising the result.
+    after materialising the result. With ``between`` only points that are not seeds
+    count as neighbours. The tiles, and the pairs of different tiles that the search compares, are appended to ``visits``.
     """
     if held is None:
         held = []
@@ -201,7 +204,9 @@ def vector_knn(
 
     # Pass 1: each tile against itself.
     own = tiles.select(GROUP, "_cell", "_t", ID, COPY, VEC, "_seed")
-    first = own.groupBy(GROUP, "_cell", "_t").applyInArrow(self_tile_kernel(k), PAIR_SCHEMA)
+    first = own.groupBy(GROUP, "_cell", "_t").applyInArrow(self_tile_kernel(k, between), PAIR_SCHEMA)
+    if visits is not None:
+        visits.append(tiles.select(GROUP, "_cell", "_t").distinct())
     if max_nd <= tile_rows:
         # Every group fits in one tile: the first pass saw every pair.
         return first
@@ -257,8 +262,10 @@ def vector_knn(
     left = wanted.select(*pair_keys, ID, COPY, VEC)
     # Fresh aliases: the candidate side is built from the seed side's keys.
     pairs = left.select(*[F.col(c).alias(c) for c in pair_keys]).distinct()
+    if visits is not None:
+        visits.append(pairs)
     right = pairs.join(
-        tiles.select(GROUP, F.col("_cell").alias("_cc"), F.col("_t").alias("_ct"), ID, COPY, VEC),
+        (tiles.filter("NOT _seed") if between else tiles).select(GROUP, F.col("_cell").alias("_cc"), F.col("_t").alias("_ct"), ID, COPY, VEC),
         [GROUP, "_cc", "_ct"],
     ).select(*pair_keys, ID, COPY, VEC)
     second = (
@@ -356,6 +363,56 @@ def knn(
     return _release(ranked, held)
 
 
+def visited_tiles(points: DataFrame, k: int, tile_rows: int = DEFAULT_TILE_ROWS, band: bool = True, size: int | None = None) -> DataFrame:
+    """How much of all pairs of tiles :func:`knn` compares on these points: one row.
+
+    ``tiles``, ``all_pairs`` (ordered pairs of tiles of one group, each with itself included), ``visited_pairs``,
+    and ``share``, visited by all, null without points. The second pass is planned but not run.
+    """
+    held: list[DataFrame] = []
+    distinct = _keep(points.groupBy(GROUP, VEC).agg(F.min(F.struct(ID, COPY)).alias("_key")).select(
+        GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), F.lit(True).alias("_seed"), F.lit(1).alias("_m")
+    ), held)
+    max_nd, order, n_groups, _ = _layout(distinct, size if size is not None else _vector_size(distinct))
+    visits: list[DataFrame] = []
+    vector_knn(distinct.drop("_m"), k, tile_rows, band, (max_nd, order, n_groups), held=held, visits=visits)
+    tiles = visits[0].groupBy(GROUP).agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("bigint")
+    counts = tiles.agg(F.coalesce(F.sum("n"), zero).alias("tiles"), F.coalesce(F.sum(F.col("n") * F.col("n")), zero).alias("all_pairs"))
+    others = visits[1].agg(F.count(F.lit(1)).alias("others")) if len(visits) > 1 else counts.select(zero.alias("others"))
+    visited = F.col("tiles") + F.col("others")
+    return _release(counts.crossJoin(others).select("tiles", "all_pairs", visited.alias("visited_pairs"), F.try_divide(visited, F.col("all_pairs")).alias("share")), held)
+
+
+def knn_between(points: DataFrame, k: int, tile_rows: int = DEFAULT_TILE_ROWS, size: int | None = None) -> DataFrame:
+    """k nearest occurrences of another kind, for every seed occurrence, ranked.
+
+    ``points``: ``_g, _id, _copy, _v`` and ``_seed``; only rows that are not seeds are
+    neighbours. Returns what :func:`knn` does. Like there, equal vectors of a kind are searched
+    once, and tiles too far from a seed are never compared with it.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    held: list[DataFrame] = []
+    distinct = points.groupBy(GROUP, VEC, "_seed").agg(F.min(F.struct(ID, COPY)).alias("_key"), F.count(F.lit(1)).alias("_m"))
+    distinct = _keep(distinct.select(GROUP, VEC, F.col("_key")[ID].alias(ID), F.col("_key")[COPY].alias(COPY), "_seed", "_m"), held)
+    max_nd, order, n_groups, _ = _layout(distinct, size if size is not None else _vector_size(distinct))
+    near = vector_knn(distinct.drop("_m"), k, tile_rows, layout=(max_nd, order, n_groups), held=held, between=True)
+    named = distinct.select(GROUP, VEC, "_seed", F.col(ID).alias("v_id"), F.col(COPY).alias("v_copy"))
+    # k occurrences of a vector are enough to fill any neighbour list.
+    first = Window.partitionBy(GROUP, VEC).orderBy(ID, COPY)
+    reps = points.filter("NOT _seed").withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") <= k)
+    reps = reps.join(named.filter("NOT _seed").drop("_seed"), [GROUP, VEC]).select(
+        GROUP, F.col("v_id").alias("n_id"), F.col("v_copy").alias("n_copy"), F.col(ID).alias("r_id"), F.col(COPY).alias("r_copy")
+    )
+    order_by = Window.partitionBy(GROUP, "s_id", "s_copy").orderBy("_dist", "r_id", "r_copy")
+    best = near.join(reps, [GROUP, "n_id", "n_copy"]).withColumn("rank", F.row_number().over(order_by)).filter(F.col("rank") <= k)
+    best = best.select(GROUP, F.col("s_id").alias("v_id"), F.col("s_copy").alias("v_copy"), "rank", F.col("r_id").alias("n_id"), F.col("r_copy").alias("n_copy"), "_dist")
+    seeds = points.filter("_seed").join(named.filter("_seed").drop("_seed"), [GROUP, VEC])
+    ranked = seeds.select(GROUP, F.col(ID).alias("s_id"), F.col(COPY).alias("s_copy"), "v_id", "v_copy").join(best, [GROUP, "v_id", "v_copy"])
+    return _release(ranked.select(GROUP, "s_id", "s_copy", "rank", "n_id", "n_copy", "_dist"), held)
+
+
 def _release(result: DataFrame, held: list[DataFrame]) -> DataFrame:
     """Materialise the result, then drop the intermediates it was built from."""
     out = materialize(result)

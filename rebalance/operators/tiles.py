@@ -127,8 +127,8 @@ def _pairs_table(g: int, s_id, s_copy, n_id, n_copy, dist) -> pa.Table:
     )
 
 
-def self_tile_kernel(k: int):
-    """Top k among the points of one tile, for the tile's seed points."""
+def self_tile_kernel(k: int, between: bool = False):
+    """Top k among the points of one tile, or with ``between`` among those that aren't seeds, for the tile's seed points."""
 
     def run(table: pa.Table) -> pa.Table:
         if table.num_rows == 0:
@@ -138,6 +138,12 @@ def self_tile_kernel(k: int):
         ids, copies = _keys(table, ID, COPY)
         is_seed = table.column("_seed").to_numpy(zero_copy_only=False).astype(bool)
         seeds = np.flatnonzero(is_seed)
+        if between:
+            others = np.flatnonzero(~is_seed)
+            r, c, dist = local_topk(
+                vecs[seeds], vecs[others], k, ids[seeds], copies[seeds], ids[others], copies[others], exclude_same_key=False
+            )
+            return _pairs_table(g, ids[seeds][r], copies[seeds][r], ids[others][c], copies[others][c], dist)
         r, c, dist = local_topk(
             vecs[seeds], vecs, k, ids[seeds], copies[seeds], ids, copies, exclude_same_key=True
         )

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebalance.functions.draws import uniform, uniform_int
 from rebalance.functions.text import normalize_label_text
-from rebalance.functions.vectors import interpolate_array
+from rebalance.functions.vectors import all_finite, interpolate_array, scalar_vector
 from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import class_balance as balance_of
 from rebalance.operators.balance import minority_flag, oversample_plan as plan_columns
@@ -218,6 +218,11 @@ def approx_knn_join(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     return _named_pairs(nb.knn(_occurrences(spark, tables_dir), k, radius_scale=0.5, size=len(FEATURES)))
 
 
+def knn_band_stats(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """How many pairs of tiles the exact search compares, against all: a share near one means that new data can't be pruned."""
+    return nb.visited_tiles(_occurrences(spark, tables_dir), k, size=len(FEATURES))
+
+
 def pairwise_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance of every ordered pair of different usable minority occurrences."""
     return _named_pairs(nb.pairwise_distance(_occurrences(spark, tables_dir)), with_rank=False)
@@ -233,6 +238,35 @@ def nearest_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     ).select(F.col("z.q").alias("q"), F.col("z.distance").alias("distance"))
 
 
+def minority_overlap(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """How far each usable minority customer stands among the majority.
+
+    ``majority_neighbors`` counts majority customers among the k nearest others of either class, where minority
+    customers come first at equal distance. A customer with only such neighbours is a poor seed: synthetic
+    rows made from it land among the other class. Two exact searches, one within the minority and one from it to the majority,
+    give each customer's k nearest of each class.
+    """
+    usable = complete_rows(load(spark, tables_dir)).dropDuplicates([ID_COL])
+    in_minority = F.coalesce(F.col(LABEL) == 1, F.lit(False))
+    points = materialize(usable.select(
+        F.lit(0).cast("bigint").alias(GROUP), F.col(ID_COL).alias(ID), F.lit(0).alias(COPY), scalar_vector(FEATURES).alias(VEC), in_minority.alias("_seed")
+    ))
+    seeds = points.filter("_seed")
+    same = nb.knn(seeds, k, size=len(FEATURES)).select("s_id", "_dist", F.lit(0).alias("majority"))
+    other = nb.knn_between(points, k, size=len(FEATURES)).select("s_id", "_dist", F.lit(1).alias("majority"))
+    near = same.unionByName(other)
+    nearest = Window.partitionBy("s_id").orderBy("_dist", "majority")
+    found = near.withColumn("place", F.row_number().over(nearest)).groupBy("s_id").agg(
+        F.sum(F.when(F.col("place") <= k, F.col("majority"))).cast("int").alias("majority_neighbors"),
+        F.min(F.when(F.col("majority") == 0, F.col("_dist"))).alias("nearest_minority"),
+        F.min(F.when(F.col("majority") == 1, F.col("_dist"))).alias("nearest_majority"),
+    )
+    # A customer without any other has no neighbours to count.
+    return seeds.select(F.col(ID).alias(ID_COL)).join(found.withColumnRenamed("s_id", ID_COL), ID_COL, "left").select(
+        ID_COL, F.coalesce("majority_neighbors", F.lit(0)).alias("majority_neighbors"), "nearest_minority", "nearest_majority"
+    )
+
+
 def minority_twin_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vectors held by two or more usable minority occurrences."""
     occ = _usable(spark, tables_dir).select(
@@ -398,6 +432,12 @@ def feature_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- training data and scoring ---------------------------------------------
 
 
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Rows whose twelve features are all present and finite: ``cust_no``, the label as it is, and the features as double."""
+    rows = df.select(ID_COL, LABEL, *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    return rows.filter(all_finite([F.col(c) for c in FEATURES]))
+
+
 def labelled_customers(df: DataFrame) -> DataFrame:
     """Distinct customers with label 0 or 1 (their rows are copies)."""
     return (

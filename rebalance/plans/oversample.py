@@ -118,6 +118,22 @@ class Oversampler:
         self.spec = replace(spec, keep=self.group_cols + keep).resolve(df)
         self._input = df
 
+    def variant(self, **options) -> Oversampler:
+        """Another run over the same rows with other ``k``, ``fraction``, ``count``, ``gap``, ``neighbor`` or ``seed``.
+
+        It reuses this run's counts and occurrences. If this run uses every occurrence as a seed and finds at least as
+        many neighbours, it reuses the neighbour search too.
+        """
+        fixed = set(options) - {"k", "fraction", "count", "gap", "neighbor", "seed"}
+        if fixed:
+            raise OversampleError(f"a variant cannot change {', '.join(sorted(fixed))}")
+        other = Oversampler(self._input, self.spec, replace(self.options, **options), self.group_cols)
+        for stage in ("prepared", "vector_size", "label_counts", "n_groups", "minority", "groups", "summary", "active_groups", "occurrences"):
+            other.__dict__[stage] = getattr(self, stage)
+        if self.options.fraction == 1.0 and other.options.k <= self.options.k:
+            other.__dict__["neighbors"] = self.neighbors.filter(F.col("rank") <= other.options.k)
+        return other
+
     # -- 1. prepare -------------------------------------------------------
 
     @cached_property

@@ -6,29 +6,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Fisher's Iris rows used by the original method's example: four of the
-# setosa class as the minority (label 1) and fifty versicolor as the rest.
+# Four of Fisher's Iris rows, the minority (label 1) of the method's published example.
 IRIS_MINORITY = [
     (5.1, 3.8, 1.6, 0.2),
     (4.6, 3.2, 1.4, 0.2),
     (5.3, 3.7, 1.5, 0.2),
     (5.0, 3.3, 1.4, 0.2),
 ]
-IRIS_MAJORITY = [
-    (7.0, 3.2, 4.7, 1.4), (6.4, 3.2, 4.5, 1.5), (6.9, 3.1, 4.9, 1.5), (5.5, 2.3, 4.0, 1.3),
-    (6.5, 2.8, 4.6, 1.5), (5.7, 2.8, 4.5, 1.3), (6.3, 3.3, 4.7, 1.6), (4.9, 2.4, 3.3, 1.0),
-    (6.6, 2.9, 4.6, 1.3), (5.2, 2.7, 3.9, 1.4), (5.0, 2.0, 3.5, 1.0), (5.9, 3.0, 4.2, 1.5),
-    (6.0, 2.2, 4.0, 1.0), (6.1, 2.9, 4.7, 1.4), (5.6, 2.9, 3.6, 1.3), (6.7, 3.1, 4.4, 1.4),
-    (5.6, 3.0, 4.5, 1.5), (5.8, 2.7, 4.1, 1.0), (6.2, 2.2, 4.5, 1.5), (5.6, 2.5, 3.9, 1.1),
-    (5.9, 3.2, 4.8, 1.8), (6.1, 2.8, 4.0, 1.3), (6.3, 2.5, 4.9, 1.5), (6.1, 2.8, 4.7, 1.2),
-    (6.4, 2.9, 4.3, 1.3), (6.6, 3.0, 4.4, 1.4), (6.8, 2.8, 4.8, 1.4), (6.7, 3.0, 5.0, 1.7),
-    (6.0, 2.9, 4.5, 1.5), (5.7, 2.6, 3.5, 1.0), (5.5, 2.4, 3.8, 1.1), (5.5, 2.4, 3.7, 1.0),
-    (5.8, 2.7, 3.9, 1.2), (6.0, 2.7, 5.1, 1.6), (5.4, 3.0, 4.5, 1.5), (6.0, 3.4, 4.5, 1.6),
-    (6.7, 3.1, 4.7, 1.5), (6.3, 2.3, 4.4, 1.3), (5.6, 3.0, 4.1, 1.3), (5.5, 2.5, 4.0, 1.3),
-    (5.5, 2.6, 4.4, 1.2), (6.1, 3.0, 4.6, 1.4), (5.8, 2.6, 4.0, 1.2), (5.0, 2.3, 3.3, 1.0),
-    (5.6, 2.7, 4.2, 1.3), (5.7, 3.0, 4.2, 1.2), (5.7, 2.9, 4.2, 1.3), (6.2, 2.9, 4.3, 1.3),
-    (5.1, 2.5, 3.0, 1.1), (5.7, 2.8, 4.1, 1.3),
-]
+# Rows of the other class; their values play no part in the method.
+IRIS_MAJORITY = [(5.0 + i % 20 / 10, 2.0 + i % 14 / 10, 3.0 + i % 21 / 10, 1.0 + i % 8 / 10) for i in range(50)]
 IRIS_COLUMNS = ["sepal_length", "sepal_width", "petal_length", "petal_width", "IS_TARGET"]
 
 

@@ -189,3 +189,24 @@ def test_pairwise_is_symmetric_and_complete(spark):
     for (a, b), d in pairs.items():
         assert pairs[(b, a)] == d
     assert all((a, b) in pairs for a, b in itertools.permutations(range(9), 2))
+
+
+@pytest.mark.parametrize("tile_rows", [10_000, 8])
+def test_neighbours_of_the_other_kind(spark, tile_rows):
+    r = random.Random(4)
+    rows = [(i, i % 2, [float(r.randrange(40)), float(r.randrange(40))], r.random() < 0.2) for i in range(300)]
+    df = spark.createDataFrame([(0, i, c, v, s) for i, c, v, s in rows], "_g bigint, _id bigint, _copy int, _v array<double>, _seed boolean")
+    others = [(i, c, v) for i, c, v, s in rows if not s]
+    expected = {(i, c): sorted((euclid(v, w), j, d) for j, d, w in others)[:3] for i, c, v, s in rows if s}
+    assert _as_lists(nb.knn_between(df, 3, tile_rows=tile_rows)) == expected
+    assert nb.knn_between(df.filter("_seed"), 3).count() == 0
+
+
+def test_visited_tiles(spark):
+    r = random.Random(5)
+    rows = [(0, i, 0, [r.gauss(0, 100), r.gauss(0, 1)]) for i in range(600)]
+    df = spark.createDataFrame(rows, "_g bigint, _id bigint, _copy int, _v array<double>")
+    every, banded = (nb.visited_tiles(df, 3, tile_rows=30, band=band).first() for band in (False, True))
+    assert every["visited_pairs"] == every["all_pairs"] == every["tiles"] ** 2 and every["share"] == 1
+    assert banded["all_pairs"] == every["all_pairs"] and banded["tiles"] <= banded["visited_pairs"] < 0.3 * banded["all_pairs"]
+    assert tuple(nb.visited_tiles(df.limit(0), 3, size=2).first()) == (0, 0, 0, None)

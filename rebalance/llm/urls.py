@@ -54,10 +54,11 @@ def _general(segment: Column) -> Column:
     return F.concat(F.coalesce(wildcard, stem), ending)
 
 
-def templates(pages: DataFrame, *, depth: int = 3, rare: int = 5, alike: float = 0.25) -> DataFrame:
+def templates(pages: DataFrame, *, depth: int = 4, rare: int = 5, alike: float = 0.25) -> DataFrame:
     """The template of each distinct path shape.
 
     ``pages`` has ``host``, ``shape`` (an array of generalised segments) and ``bad`` (null: not labelled).
+    The tree has up to ``depth`` levels of branches; what is left of longer paths is one branch of the last level.
     Level by level, a branch becomes ``*`` if it has under ``rare`` pages, or if its pages differ from those
     of all its siblings by at most ``alike``. Where any page is labelled, that takes at least ``rare`` labels
     in the branch and as many in its siblings. Returns ``key`` (host and shape), ``template``, and the counts ``n``, ``labelled`` and ``bad``.
@@ -65,12 +66,16 @@ def templates(pages: DataFrame, *, depth: int = 3, rare: int = 5, alike: float =
     sums = lambda: (F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     one = pages.select("host", "shape", F.lit(1).alias("n"), F.col("bad").isNotNull().cast("int").alias("labelled"), F.coalesce(F.col("bad").cast("int"), F.lit(0)).alias("bad"))
     tree = saved(one.groupBy("host", "shape").agg(*sums()).withColumn("at", F.col("host")))
-    for level in range(depth):
-        below = F.coalesce(F.get("shape", F.lit(level + 1)), F.lit(""))
+    deepest = tree.agg(F.coalesce(F.max(F.size("shape")), F.lit(0))).first()[0]
+    levels = max(1, min(depth, deepest))
+    for level in range(levels):
+        last = level == levels - 1
+        below = F.lit("") if last else F.coalesce(F.get("shape", F.lit(level + 1)), F.lit(""))
         kinds = [below == "", below.startswith("<number>"), below.startswith("<")]
         # What follows the branch: nothing, a number, another wildcard, or a word.
         kind = [F.sum(F.when(k & ~before, F.col("n")).otherwise(0)).alias(f"k{i}") for i, (k, before) in enumerate(zip(kinds, (F.lit(False), kinds[0], kinds[0] | kinds[1])))]
-        branch = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
+        rest = F.array_join(F.slice("shape", level + 1, F.greatest(F.size("shape"), F.lit(1))), "/")
+        branch = rest if last else F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
         tree = tree.withColumn("branch", branch).withColumn("node", F.concat_ws("/", "at", "branch"))
         branches = tree.groupBy("node", "at", "branch").agg(*sums(), *kind, F.count("*").alias("rows"))
         branches = saved(branches)
@@ -90,26 +95,37 @@ def templates(pages: DataFrame, *, depth: int = 3, rare: int = 5, alike: float =
     return tree.select(F.concat_ws("/", "host", F.array_join("shape", "/")).alias("key"), F.col("at").alias("template"), "n", "labelled", "bad")
 
 
-def judge(pages: DataFrame, rules: dict[str, str], *, id_col: str = "page_id", url_col: str = "url", weight: float = 10.0, reject: float = 0.8) -> DataFrame:
+def judge(
+    pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = None, *, id_col: str = "page_id", url_col: str = "url", weight: float = 10.0, reject: float = 0.8
+) -> DataFrame:
     """``allow`` or ``block`` for every address.
 
-    ``rules`` maps rules to their verdicts, which are also the labels the templates learn from. Other
-    addresses get ``block`` if (bad + weight * overall share) / (labelled + weight) of their template is at
-    least ``reject``. So a template without labels is allowed unless nearly all labelled pages are bad.
-    Returns ``id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
+    ``rules`` maps rules to their verdicts. Templates learn from the pages that rules decide, and from ``labels``, addresses that are known
+    to be good or bad (``url`` and a boolean ``bad``, null: unknown), on the same hosts or not. An address that no rule fits gets ``block`` if its
+    template has labels, and (bad + weight * overall share) / (labelled + weight) is at least ``reject``. The overall share is that of
+    known bad addresses among all, so a list of rules that only block doesn't speak against other pages.
+    Returns ``id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template`` for every row of ``pages``, repeated ones too. Null addresses
+    have an empty host and path; without pages there are no rows.
     """
-    host, path = host_and_path(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    def parts(address: Column) -> list[Column]:
+        host, path = host_and_path(address)
+        return [host.alias("host"), path.alias("path")]
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        shape = F.transform(F.array_remove(F.split("path", "/"), ""), _general)
+        return rows.withColumn("shape", shape).withColumn("key", F.concat_ws("/", "host", F.array_join("shape", "/")))
+
+    rows = pages.select(F.col(id_col).alias("id"), *parts(F.col(url_col)))
     rows = rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
-    rows = rows.withColumn("shape", F.transform(F.array_remove(F.split("path", "/"), ""), _general))
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
-    rows = rows.withColumn("ruled", verdict).withColumn("bad", verdict == "block")
-    rows = rows.withColumn("key", F.concat_ws("/", "host", F.array_join("shape", "/")))
-    found = templates(rows)
-    overall = found.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("labelled")), F.lit(0.0))).first()[0]
-    purity = found.groupBy("template").agg(
-        F.count("*").alias("shapes"), ((F.sum("bad") + weight * overall) / (F.sum("labelled") + weight) >= reject).alias("rejected")
-    )
+    rows = with_key(rows.withColumn("ruled", verdict))
+    known = rows.select("host", "shape", (F.col("ruled") == "block").alias("bad"))
+    if labels is not None:
+        known = known.unionByName(with_key(labels.select(*parts(F.col("url")), "bad")).select("host", "shape", "bad"))
+    found = templates(known)
+    overall = found.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("n")), F.lit(0.0))).first()[0]
+    rejected = (F.sum("labelled") > 0) & ((F.sum("bad") + weight * overall) / (F.sum("labelled") + weight) >= reject)
+    purity = found.groupBy("template").agg(F.count("*").alias("shapes"), rejected.alias("rejected"))
     judged = saved(lookup(found.select("key", "template", "n"), saved(purity), "template", "shapes", "key"))
     out = lookup(rows, judged, "key", "n", "id")
     return out.select("id", "host", "path", "rule", F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")

@@ -198,6 +198,24 @@ def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
     assert found.filter("verdict = 'block'").select(F.split("path", "/")[1]).distinct().collect() == [("de",)]
 
 
+def test_rules_that_only_block_leave_other_pages_alone(spark):
+    rows = [f"http://{host}/{a}/{i}" for host in ("a.net", "b.org", "c.org") for a in ("de", "en") for i in range(40)] + [None, "http://d.net", "x"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
+    found = urls.judge(pages, {"net/": "block", "c.org/de/": "block"})
+    blocked = {(r["host"], r["path"].split("/")[1] if r["path"] else "") for r in found.filter("verdict = 'block'").collect()}
+    assert blocked == {("a.net", "de"), ("a.net", "en"), ("c.org", "de")} and found.count() == len(rows)
+
+
+def test_labelled_addresses_reject_a_template_of_long_paths(spark):
+    path = "all/new/1/x/y"
+    shop = [f"http://shop.test/{a}/{path}/{b}/{i}" for a in ("toys", "books") for b in ("spam", "good") for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate([*shop, *shop[:3], "http://shop.test/" + "y/" * 3000])), "page_id int, url string")
+    known = [(f"http://shop.test/toys/{path}/{b}/{i}", b == "spam") for b in ("spam", "good") for i in range(1000, 1060)] + [(None, True), ("http://shop.test/", None)]
+    found = urls.judge(pages, {}, spark.createDataFrame(known, "url string, bad boolean"))
+    assert {r["path"].rsplit("/", 1)[0] for r in found.filter("verdict = 'block'").collect()} == {f"/toys/{path}/spam"}
+    assert found.count() == len(shop) + 4
+
+
 def test_toxicity_finds_unseen_misspellings(spark, odd_docs, no_docs):
     random.seed(7)
     syllables = ["ka", "lo", "mi", "ter", "sun", "ve", "ra", "po"]

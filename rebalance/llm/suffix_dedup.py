@@ -10,7 +10,7 @@ of one key. The work then runs in these steps:
 1. Documents are put together in blocks of some megabytes.
 2. Keys that occur in one document only are sorted out; just the keys travel.
 3. The pieces of the others go to the bucket of their key. Each bucket builds a run-length index (see
-   :mod:`rebalance.llm.run_index`) over its pieces and streams them through it, to find the first document of every string.
+   :mod:`rebalance.llm.run_index`) over what repeats in its pieces and streams that through it, to find the first document of every string.
    Pieces of heavy keys, such as those around a phrase that many documents hold, would be too much for one bucket: their
    strings are dealt out one by one instead, by a hash of the whole string.
 4. What is found goes back to the blocks, which cut it out.
@@ -29,6 +29,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rebalance.llm.run_index import build, first_owners
 from rebalance.llm.skew import saved
@@ -37,7 +39,7 @@ LENGTH = 50
 PART = 16  # bytes of a part that is hashed for the key, a multiple of 8
 BLOCK_BYTES = 4_000_000
 BUCKET_KEYS = 150_000  # keys, of all blocks together, that one bucket gets
-HEAVY_PART = 10  # a key is heavy if its distinct pieces, summed over blocks, are over a tenth of that
+HEAVY_STRINGS = 2  # a key is heavy if its distinct pieces, summed over blocks, hold more strings than that for each of these keys
 STRINGS = 7  # single strings that a bucket gets at most on average, for each key that others get
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]  # odd numbers that spread bits
@@ -46,18 +48,19 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]  # odd n
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents sorted by id, their texts end to end with a byte between, compressed."""
 
-    def block(rows: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
+    def block(rows: list[tuple[int | None, bytes, object]]) -> pa.RecordBatch:
         rows.sort(key=lambda r: NO_ID if r[0] is None else r[0])
-        text = b"\0".join([*(t for _, t in rows), b""])
+        text = b"\0".join([*(t for _, t, _ in rows), b""])
         return pa.RecordBatch.from_pydict({
-            "ids": pa.array([[i for i, _ in rows]], pa.list_(pa.int64())), "sizes": pa.array([[len(t) for _, t in rows]], pa.list_(pa.int64())),
-            "text": pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary()),
+            "ids": pa.array([[i for i, _, _ in rows]], pa.list_(pa.int64())), "sizes": pa.array([[len(t) for _, t, _ in rows]], pa.list_(pa.int64())),
+            "text": pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary()), "rows": pa.array([[r for _, _, r in rows]], pa.list_(kept_type)),
         })
 
     rows, size = [], 0
     for batch in batches:
-        for i, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            rows.append((i, text.as_py() or b""))
+        kept_type = batch.schema.field("row").type
+        for i, text, row in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("row").to_pylist()):
+            rows.append((i, text.as_py() or b"", row))
             size += len(rows[-1][1])
             if size >= BLOCK_BYTES:
                 yield block(rows)
@@ -119,12 +122,14 @@ class Block:
         return key[first], doc[first] != doc[last] if len(key) else np.zeros(0, bool)
 
     def counts(self, key: np.ndarray) -> np.ndarray:
-        """How many distinct pieces the block has of each key from :meth:`keys`."""
+        """How many strings the block's distinct pieces hold of each key from :meth:`keys`."""
         which = np.searchsorted(key, self.key)
         n = np.bincount(which, minlength=len(key))
         many = np.flatnonzero(n[which] > 4)  # few pieces are counted with their copies
         distinct = {self.data[a:b]: k for a, b, k in zip(self.begin[many].tolist(), self.end[many].tolist(), which[many].tolist())}
-        return np.where(n > 4, np.bincount(np.fromiter(distinct.values(), np.int64, len(distinct)), minlength=len(key)), n)
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) - self.length + 1
+        strings = np.bincount(np.fromiter(distinct.values(), np.int64, len(distinct)), sizes, len(key))
+        return np.minimum(np.where(n > 4, strings, np.bincount(which, self.end - self.begin - self.length + 1, len(key))), np.iinfo(np.uint32).max)
 
     def strings(self, pieces: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct strings of these pieces, the first document of each and how many places it has there.
@@ -153,6 +158,36 @@ def _ragged(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
 
 
+def _repeated(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of the texts that hold every string of ``length`` bytes that occurs more than once."""
+    n = len(text) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    h, span = text.astype(np.uint64) + np.uint64(1), 1
+    while span < length:
+        by = min(span, length - span)
+        h = h[:-by] * _MIX[0] + h[by:]
+        h ^= h >> np.uint64(32)
+        span += by
+    h *= _MIX[1]
+    ends = np.cumsum(sizes)
+    inside = np.ones(n, bool)
+    crossing = _ragged(np.maximum(ends - length + 1, ends - sizes), np.minimum(sizes, length - 1))
+    inside[crossing[crossing < n]] = False
+    places = np.flatnonzero(inside)
+    h = h[places]
+    order = np.argsort(h)
+    h = h[order]
+    same = np.flatnonzero(h[1:] == h[:-1])
+    again = np.zeros(n, bool)
+    again[places[order[same]]] = again[places[order[same + 1]]] = True
+    again = np.flatnonzero(again)
+    # Strings that overlap or touch within a text make up one stretch.
+    which = np.searchsorted(ends, again, "right")
+    new = np.flatnonzero((np.diff(again, prepend=-length - 1) > length) | (np.diff(which, prepend=-1) != 0))
+    return again[new], again[np.append(new[1:], len(again))[: len(new)] - 1] + length
+
+
 def _by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows sorted by bucket, and the first row and number of each bucket."""
     bucket = (key >> np.uint64(20)) % np.uint64(buckets)
@@ -175,7 +210,7 @@ def _of_blocks(length: int, run: Callable[[Block, dict], Iterator[dict]], types:
 
 
 def _shared_keys(most: int) -> Callable[[pa.Table], pa.Table]:
-    """Of a bucket's keys, which each block shares with another, and which have over ``most`` pieces."""
+    """Of a bucket's keys, which each block shares with another, and which have over ``most`` strings."""
 
     def run(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_py(), "<u8") for k in table.column("keys")]
@@ -241,8 +276,16 @@ def _search(length: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
         once = np.array(once)
         sizes, owners = size[once], owner[once]
         joined = text[_ragged(at[once], sizes)]
-        first = first_owners(build(joined, sizes, owners, length), sizes)
         ends = np.cumsum(sizes)
+        # Most strings occur once. Only stretches of the others, a superset told by hashes, are indexed.
+        low, high = _repeated(joined, sizes, length)
+        first = np.repeat(owners, sizes)
+        if len(low):
+            of = np.searchsorted(ends, low, "right")
+            found = first_owners(build(joined[_ragged(low, high - low)], high - low, owners[of], length), high - low)
+            inside = _ragged(low, high - low)
+            whole = np.repeat(high, high - low) - inside >= length
+            first[inside[whole]] = found[whole]
         left = np.repeat(ends, sizes) - np.arange(len(first))
         hit = np.flatnonzero((first < np.repeat(owners, sizes)) & (left >= length))
         # Strings that overlap or touch within a piece become one range.
@@ -264,10 +307,11 @@ def _search(length: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _deal_pieces(docs: DataFrame, id_col: str, text_col: str, length: int, bucket_keys: int) -> tuple[DataFrame, DataFrame, int]:
+def _deal_pieces(docs: DataFrame, id_col: str, text_col: str, length: int, bucket_keys: int, keep_col: str | None = None) -> tuple[DataFrame, DataFrame, int]:
     """The blocks of all documents, their pieces dealt to buckets, and the first bucket of single strings."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = rows.mapInArrow(_blocks, "ids array<bigint>, sizes array<bigint>, text binary")
+    kept = F.col(keep_col) if keep_col else F.lit(None).cast("boolean")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"), kept.alias("row"))
+    blocks = rows.mapInArrow(_blocks, T.StructType.fromDDL("ids array<bigint>, sizes array<bigint>, text binary").add("rows", T.ArrayType(rows.schema["row"].dataType)))
     blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()))
     total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
     buckets = max(1, 2 * total // (length - PART + 1) // bucket_keys)
@@ -283,7 +327,7 @@ def _deal_pieces(docs: DataFrame, id_col: str, text_col: str, length: int, bucke
 
     types = {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
     keys = blocks.mapInArrow(_of_blocks(length, emit_keys, types), "block bigint, bucket bigint, keys binary, counts binary")
-    shared = keys.groupBy("bucket").applyInArrow(_shared_keys(bucket_keys // HEAVY_PART), "block bigint, bucket bigint, shared binary, heavy binary")
+    shared = keys.groupBy("bucket").applyInArrow(_shared_keys(bucket_keys * HEAVY_STRINGS), "block bigint, bucket bigint, shared binary, heavy binary")
     marks = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "shared", "heavy")).alias("marks"))
 
     pack_all = lambda xs: [zstandard.compress(x.astype("<i8").tobytes()) for x in xs]
@@ -336,22 +380,24 @@ def _deal_pieces(docs: DataFrame, id_col: str, text_col: str, length: int, bucke
     return blocks, pieces, buckets
 
 
-def _find_repeats(docs: DataFrame, *, id_col: str, text_col: str, length: int, bucket_keys: int) -> tuple[DataFrame, DataFrame]:
+def _find_repeats(docs: DataFrame, *, id_col: str, text_col: str, length: int, bucket_keys: int, keep_col: str | None) -> tuple[DataFrame, DataFrame]:
     """The blocks of all documents, and for each block the ranges of bytes to remove, as packed numbers."""
-    blocks, pieces, buckets = _deal_pieces(docs, id_col, text_col, length, bucket_keys)
+    blocks, pieces, buckets = _deal_pieces(docs, id_col, text_col, length, bucket_keys, keep_col)
     found = pieces.groupBy("bucket").applyInArrow(_search(length, buckets), "block bigint, lows binary, highs binary")
     return blocks, found.groupBy("block").agg(F.collect_list(F.struct("lows", "highs")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, bucket_keys: int = BUCKET_KEYS, keep_col: str | None = None) -> DataFrame:
     """Cut repeated passages out of every document.
 
-    Returns ``id``, ``text_crc32`` (of the whole text), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that remain. With
+    Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept``, the bytes that remain, and ``row``, which
+    holds the column ``keep_col`` of the document, so that no join has to bring its other columns back. With
     ``whole_characters`` only characters that are covered in full go, so that ``kept`` stays text. Null texts count as
     empty, rows with one id do not remove each other's text, and those without an id count as last. ``bucket_keys`` sets
     how much one task gets at a time, not what is found.
     """
-    blocks, ranges = _find_repeats(docs, id_col=id_col, text_col=text_col, length=length, bucket_keys=bucket_keys)
+    blocks, ranges = _find_repeats(docs, id_col=id_col, text_col=text_col, length=length, bucket_keys=bucket_keys, keep_col=keep_col)
+    row_type = blocks.schema["rows"].dataType.elementType
 
     def remove(block: Block, row: dict) -> Iterator[dict]:
         block.cut()
@@ -366,18 +412,17 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             starts = np.flatnonzero((block.text & 0xC0) != 0x80)
             if len(starts) and starts[0] == 0:
                 gone = np.repeat(np.logical_and.reduceat(gone, starts), np.diff(starts, append=n))
-        removed, spans, kept, crc = [], [], [], []
+        removed, spans, kept = [], [], []
         for a, b in zip(block.starts.tolist(), (block.starts + block.sizes).tolist()):
             mine = gone[a:b]
-            crc.append(zlib.crc32(block.text[a:b]))
             removed.append(int(mine.sum()))
             spans.append(int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum()))
             kept.append(block.text[a:b][~mine].tobytes() if removed[-1] else block.data[a:b])
         for i in range(0, len(kept), 256):
             part = slice(i, i + 256)
-            yield {"id": block.ids[part], "text_crc32": crc[part], "n_bytes": block.sizes[part], "n_removed": removed[part], "n_spans": spans[part], "kept": kept[part]}
+            yield {"row": row["rows"][part], "id": block.ids[part], "n_bytes": block.sizes[part], "n_removed": removed[part], "n_spans": spans[part], "kept": kept[part]}
 
-    types = {c: pa.int64() for c in ("id", "text_crc32", "n_bytes", "n_removed", "n_spans")} | {"kept": pa.binary()}
+    types = {c: pa.int64() for c in ("id", "n_bytes", "n_removed", "n_spans")} | {"kept": pa.binary(), "row": to_arrow_type(row_type)}
     return blocks.join(ranges, "block", "left").mapInArrow(
-        _of_blocks(length, remove, types), "id bigint, text_crc32 bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+        _of_blocks(length, remove, types), T.StructType.fromDDL("id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").add("row", row_type)
     )

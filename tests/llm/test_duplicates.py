@@ -139,3 +139,14 @@ def test_repeats_of_odd_rows(odd_docs, no_docs):
     found = {r["id"]: r for r in suffix_dedup.remove_repeats(odd_docs).collect()}
     assert found[7]["kept"] == b"" and found[1]["n_removed"] == 0 and found[9]["n_removed"] == 0 and found[2]["n_bytes"] == 0
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
+
+
+def test_long_runs_of_one_character_are_dealt_out(spark):
+    rows = [(i, f"{i:05d}" + "-" * (3000 + i) + f"{i:05d}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(6)
+    found = suffix_dedup.remove_repeats(docs, bucket_keys=5000, keep_col="text").collect()
+    assert sorted((r["id"], bytes(r["kept"])) for r in found) == _without_repeats([(i, t.encode()) for i, t in rows])
+    assert all(r["row"] == rows[r["id"]][1] for r in found)
+    _, pieces, first_of_strings = suffix_dedup._deal_pieces(docs, "doc_id", "text", 50, 5000)
+    sent = [(r["bucket"], sum(np.frombuffer(zstandard.decompress(r["sizes"]), "<i8"))) for r in pieces.filter("bucket >= 0").collect()]
+    assert max((n for b, n in sent if b < first_of_strings), default=0) < 5000 * suffix_dedup.HEAVY_STRINGS

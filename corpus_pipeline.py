@@ -35,18 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds; the text of some is then empty."""
-    kept = suffix_dedup.remove_repeats(docs, length=50, whole_characters=True)
-    texts = kept.select("id", "text_crc32", F.col("kept").cast("string").alias("kept")).dropDuplicates(["id", "text_crc32"])
-    # The texts come from there, so only the other columns of the documents are shuffled.
-    others = docs.select(
-        F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc32"),
-        F.col("text").isNull().alias("no_text"),
-    )
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("crc32") == F.col("text_crc32"))
-    text = F.when(~F.col("no_text"), F.col("kept"))
+    # The other columns go along with the texts, so no text is shuffled to join them again.
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
+    rows = docs.select("doc_id", "text", F.struct(others.alias("others"), F.col("text").isNull().alias("no_text")).alias("row"))
+    kept = suffix_dedup.remove_repeats(rows, length=50, whole_characters=True, keep_col="row")
+    text = F.when(~F.col("row.no_text"), F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return others.join(texts, same, "left").select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return kept.select(*(new.get(c, F.col("row.others")[c]).alias(c) for c in docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebalance.llm import bpe, decontaminate, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc, winnowing
+from rebalance.llm import bpe, decontaminate, packing, pii, quality, simhash, suffix_dedup, toxicity, urls, warc
 from rebalance.session import shared_folder
 from rebalance.sources.tables import read_table
 
@@ -55,16 +55,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint beside those of an edited text and of the next document."""
-    rows = winnowing.compare_edited(read_table(spark, folder, "documents"))
-    digest = lambda c: F.md5(F.array_join(c, ",")).alias(c)
-    return rows.select(
-        F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        digest("fingerprint"), digest("edited_fingerprint"), "near_edited", "near_next",
-    )
-
-
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by its path template."""
     return urls.judge(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")

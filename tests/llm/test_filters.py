@@ -149,17 +149,13 @@ def test_winnowing_chooses_the_rightmost_smallest(spark):
             assert -min(known)[1] in r["at"]
 
 
-def test_edited_texts(spark, odd_docs, no_docs):
-    random.seed(6)
-    texts = {i * 3: " ".join(random.choices("abcdefghijkl", k=random.randrange(0, 80))) for i in range(2500)}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
-    ids = sorted(texts, reverse=True)
-    found = {r["id"]: r for r in winnowing.compare_edited(docs).collect()}
-    for i, after in zip(ids, [*ids[1:], ids[0]]):
-        cut = len(texts[i]) // 3
-        assert found[i]["edited"] == texts[i][: len(texts[i]) - cut] + texts[after][:cut]
-    assert winnowing.compare_edited(odd_docs).count() == odd_docs.count()
-    assert winnowing.compare_edited(no_docs).count() == 0
+def test_short_texts_and_scripts_without_spaces(spark, odd_docs, no_docs):
+    pairs = [("the quick brown fox jumps over it", "the quick brown fox jumps far up"), ("漢字仮名交文日本語表記" * 8, "漢字仮名交文日本語表記" * 6 + "別"), ("", " "), ("ab", "ab")]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    rows = winnowing.winnow(winnowing.winnow(rows, short=200), "other", "other_fingerprint", short=200)
+    near = [r[0] for r in rows.select(winnowing.likeness(winnowing.hashes(F.col("fingerprint")), winnowing.hashes(F.col("other_fingerprint")))).collect()]
+    assert 0.3 < near[0] < 1 and 0.3 < near[1] < 1 and near[2:] == [1, 1]
+    assert winnowing.winnow(odd_docs, short=200).count() == odd_docs.count() and winnowing.winnow(no_docs).count() == 0
 
 
 def test_addresses(spark):

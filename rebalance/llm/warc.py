@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,18 @@ from rebalance.llm.skew import lookup, saved
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"  # between headers and payload, and after the payload
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the format's name for such revisits
 LENGTH = re.compile(rb"(?:^|\r\n)Content-Length: *([0-9]+)(?:\r\n|$)", re.IGNORECASE)
 
 
-def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", shared_from: int = 100) -> DataFrame:
+def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", shared_from: int = 100, date: datetime | None = None) -> DataFrame:
     """A WARC record for each row, as ``id`` and ``record``, without the magic's line end or the closing empty line.
 
     Of rows with equal payloads of at least ``shared_from`` bytes, the one with the smallest id is a response, the others are
-    revisits that refer to it and carry no payload. A null payload is empty; line breaks in addresses become spaces.
+    revisits that refer to it and carry no payload. A null payload is empty; line breaks in addresses become spaces. ``date`` is when the pages were
+    fetched, by default now. Repeated rows get a record each, and without pages there are none.
     """
+    fetched = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col(id_col).alias("id"),
         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ").alias("url"),
@@ -52,10 +56,11 @@ def records(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url",
         F.lit(MAGIC.strip()),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", name(F.coalesce(F.col("id").cast("string"), F.lit("")))),
+        line("WARC-Date", F.lit(fetched)),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("X-Payload-Length", F.col("size")),
-        F.when(revisit, line("WARC-Refers-To", name(F.col("first")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line("WARC-Refers-To", name(F.col("first"))))).otherwise(""),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))),
     )
     return rows.select("id", F.concat(head, F.lit(END), F.when(revisit, "").otherwise(F.col("payload"))).alias("record"))

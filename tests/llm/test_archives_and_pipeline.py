@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import pytest
 
@@ -49,6 +50,17 @@ def test_archives_at_any_split(spark, scratch, split):
     assert not found
 
 
+def test_records_have_the_headers_that_the_format_requires(spark):
+    rows = [(i, "http://x.test/", "same page " * 20) for i in (1, 2, 2)] + [(3, None, None)]
+    date = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
+    found = warc.records(spark.createDataFrame(rows, "page_id bigint, url string, html string"), date=date).collect()
+    assert len(found) == 4
+    for r in found:
+        head = dict(line.split(": ", 1) for line in r["record"].partition(warc.END)[0].split("\r\n")[1:])
+        assert {"WARC-Record-ID", "WARC-Type", "Content-Length"} <= set(head) and head["WARC-Date"] == "2026-03-01T12:00:00Z"
+        assert (head["WARC-Type"] == "revisit") == (r["id"] == 2) == ("WARC-Profile" in head)
+
+
 def test_no_pages(spark, scratch):
     docs = spark.createDataFrame([], "page_id bigint, url string, html string")
     warc.write(warc.records(docs), f"{scratch}/archive")

@@ -133,3 +133,49 @@ def test_provenance_and_report(spark, folder, counts):
     assert {r["is_synthetic"]: r["count"] for r in rows} == {False: p + n, True: n - p}
     ranges = customer.feature_range_report(spark, folder).collect()
     assert len(ranges) == len(customer.FEATURES)
+
+
+def test_rounds_and_synthetic_rows(spark, folder, counts):
+    p, n, vectors, _ = counts
+    rounds = customer.round_expand(spark, folder).collect()
+    assert len(rounds) == n - p
+    of_seed = {}
+    for r in rounds:
+        of_seed.setdefault((r["seed_cust_no"], r["neighbor_cust_no"]), []).append(r["round"])
+    assert all(min(found) == 1 for found in of_seed.values())
+    made = customer.synthetic_table(spark, folder)
+    assert made.columns == [customer.LABEL, *customer.FEATURES]
+    lows, highs = (tuple(map(f, zip(*(v for _, v in vectors)))) for f in (min, max))
+    rows = made.collect()
+    assert len(rows) == n - p and all(r[0] == 1.0 for r in rows)
+    assert all(a - 1e-6 <= x <= b + 1e-6 for r in rows for a, x, b in zip(lows, r[1:], highs))
+
+
+def test_walking_rows_close_in_on_their_neighbour(spark, folder):
+    rows = customer.interpolate_walk(spark, folder).collect()
+    gap = {}
+    for r in rows:
+        assert gap.setdefault(r["round"], r["gap"]) == r["gap"]  # one gap for all seeds of a round
+    gaps = [gap[r] for r in sorted(gap)]
+    assert sorted(gap) == list(range(1, len(gap) + 1)) and gaps == sorted(gaps) and 0 <= gaps[0] and gaps[-1] <= 1
+
+
+def test_near_and_nearest_neighbours(spark, folder):
+    exact = {(r["seed_cust_no"], r["rank"]): r["distance"] for r in customer.knn_join(spark, folder).collect()}
+    near = customer.approx_knn_join(spark, folder).collect()
+    assert {(r["seed_cust_no"], r["rank"]) for r in near} == set(exact)
+    assert all(r["distance"] >= exact[r["seed_cust_no"], r["rank"]] for r in near)
+    found = {r["q"]: r["distance"] for r in customer.nearest_distance_quantiles(spark, folder).collect()}
+    assert list(found) == [0.5, 0.9, 0.99] and found[0.5] <= found[0.9] <= found[0.99]
+    assert set(found.values()) <= {d for (_, rank), d in exact.items() if rank == 1}
+
+
+def test_segments_are_balanced_apart(spark, folder, counts):
+    p, n, _, _ = counts
+    out = customer.oversample_per_segment(spark, folder)
+    found = {r["segment"]: (r["p"], r["n"]) for r in out.groupBy("segment").agg(F.count_if(F.col("is_target") == 1).alias("p"), F.count_if(~F.coalesce(F.col("is_target") == 1, F.lit(False))).alias("n")).collect()}
+    before = {r["segment"]: (r["p"], r["n"]) for r in customer.class_balance_by_segment(spark, folder).collect()}
+    assert set(found) == set(before)
+    for segment, (p, n) in before.items():
+        assert found[segment] in ((p, n), (n, n))
+    assert any(found[s] != before[s] for s in before)

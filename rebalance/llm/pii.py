@@ -11,6 +11,7 @@ its start only, and loops over groups give nothing back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ class Kind:
 
 # Scores run from 0 to 1; a word nearby adds CONTEXT, and spans of MIN_SCORE or more are kept.
 CONTEXT, MIN_SCORE, NEARBY = 0.35, 0.5, 40
+# Items of a long array summed together, and characters of a long text's pieces.
+BLOCK, PIECE = 128, 2048
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "mail|contact|write", 0.65, "@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "address|host|server|login", 0.5, r"[0-9]\.[0-9]"),
@@ -72,21 +75,74 @@ def _confirmed(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each item, all items up to it joined into one, as in running sums.
+
+    Appending to an array copies it, so long arrays are taken in blocks.
+    """
+
+    def plain(items: Column) -> Column:
+        add = lambda done, x: F.concat(done, F.array(F.coalesce(join(F.get(done, F.size(done) - 1), x), x)))
+        return F.aggregate(items, F.array().cast("array<int>"), add)
+
+    def shifted(blocks: Column) -> Column:
+        ends = plain(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        after = lambda pair: F.transform(pair["block"], lambda x: F.coalesce(join(pair["before"], x), x))
+        before = lambda ends: F.concat(F.array(F.lit(None).cast("int")), ends)
+        pairs = F.arrays_zip(blocks.alias("block"), before(ends).alias("before"))
+        return F.flatten(F.transform(F.filter(pairs, lambda pair: pair["block"].isNotNull()), after))
+
+    def in_blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))
+        return _let(F.transform(starts, lambda at: plain(F.slice(items, at, BLOCK))), shifted)
+
+    return _let(values, lambda items: F.when(F.size(items) > BLOCK, in_blocks(items)).otherwise(plain(items)))
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text given in pieces of PIECE characters.
+
+    Finding a place in one long text means reading it from its start each time.
+    """
+    first = F.floor(start / PIECE).cast("int")
+    touched = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+    return F.array_join(touched, "").substr(start - first * PIECE + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed spans of a kind: the texts between the matches give their places."""
     hits, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,hit:string>>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def step(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), pair["hit"].alias("hit"))
-        found = F.when(pair["hit"].isNotNull() & _confirmed(kind.name, pair["hit"]), F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"])
-        return F.struct(F.coalesce(end, start).alias("at"), found.alias("found"))
+    def placed(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda a, b: a + b)
+        found = F.filter(F.arrays_zip(pairs["hit"].alias("hit"), ends.alias("end")), lambda p: _confirmed(kind.name, p["hit"]))
+        return F.transform(found, lambda p: F.struct(
+            (p["end"] - F.length(p["hit"])).alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end"), F.lit(kind.name).alias("kind"), p["hit"].alias("hit")
+        ))
+
+    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
+    return F.when(text.rlike(kind.hint), _let(pairs, placed)).otherwise(none)
 
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-    return F.when(text.rlike(kind.hint), F.aggregate(pairs, state, step, lambda s: s["found"])).otherwise(none)
+
+def _kept(spans: Column) -> Column:
+    """Proven spans, and others of a sufficient score that no proven one overlaps. ``spans`` are sorted by start."""
+    proven = lambda s: s["kind"].isin(*PROVEN)
+    # The farthest end of a proven span up to each span, and the nearest start of one from there on.
+    ends = _running(F.transform(spans, lambda s: F.when(proven(s), s["end"]).otherwise(0)), F.greatest)
+    starts = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(proven(s), s["start"]).otherwise(2**31 - 1))), F.least))
+    free = lambda p: (p["before"] <= p["span"]["start"]) & (p["next"] >= p["span"]["end"])
+    rows = F.arrays_zip(spans.alias("span"), ends.alias("before"), starts.alias("next"))
+    return F.transform(F.filter(rows, lambda p: proven(p["span"]) | (p["span"]["score"] >= MIN_SCORE) & free(p)), lambda p: p["span"])
 
 
 def find(docs: DataFrame, text_col: str = "text", to: str = "spans") -> DataFrame:
@@ -94,40 +150,34 @@ def find(docs: DataFrame, text_col: str = "text", to: str = "spans") -> DataFram
 
     Places count characters from 0; ``end`` is the first after the span. Spans of
     different kinds may overlap. Null and empty texts have none. All columns of ``docs`` are kept.
+    The work grows with the text and its number of spans, however many a text has.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.withColumn(to, F.concat(*(_spans(text, kind, i) for i, kind in enumerate(KINDS))))
 
-    def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        near = F.lower(text.substr(first + 1, span["end"] - first + NEARBY))
+    def scored(span: Column, pieces: Column) -> Column:
+        near = F.lower(_cut(pieces, F.greatest(span["start"] - NEARBY, F.lit(0)), span["end"] + NEARBY))
         by_kind = [(F.when(near.rlike(k.words), k.score + CONTEXT).otherwise(k.score), k.name) for k in KINDS]
         score = F.coalesce(*(F.when(span["kind"] == name, s) for s, name in by_kind))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), score.alias("score"))
 
-    def kept(span: Column, all_spans: Column) -> Column:
-        inside = F.exists(all_spans, lambda o: o["kind"].isin(*PROVEN) & (o["start"] < span["end"]) & (span["start"] < o["end"]))
-        return span["kind"].isin(*PROVEN) | (span["score"] >= MIN_SCORE) & ~inside
-
-    some = F.size(to) > 0
     none = F.array().cast("array<struct<start:int,end:int,kind:string,score:double>>")
-    scores = found.withColumn(to, F.when(some, F.transform(F.array_sort(to), scored)).otherwise(none))
-    return scores.withColumn(to, F.when(some, F.filter(to, lambda s: kept(s, F.col(to)))).otherwise(none))
+    scores = _let(_pieces(text), lambda pieces: F.transform(F.array_sort(to), lambda s: scored(s, pieces)))
+    return found.withColumn(to, F.when(F.size(to) > 0, _let(scores, _kept)).otherwise(none))
 
 
 def mask(docs: DataFrame, text_col: str = "text", spans: str = "spans") -> DataFrame:
     """Replace each span in the text by its kind, as in ``<EMAIL>``; overlapping spans become one."""
-    text = F.col(text_col)
+    text, found = F.col(text_col), F.col(spans)
+    ends = F.concat(F.array(F.lit(0)), _running(F.transform(found, lambda s: s["end"]), F.greatest))
+    rows = F.arrays_zip(found.alias("span"), ends.alias("at"))  # one more than spans: the rest of the text
 
-    def step(done: Column, span: Column) -> Column:
-        tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        out = F.concat(done["out"], text.substr(done["at"] + 1, span["start"] - done["at"]), tag)
-        return F.struct(
-            F.when(span["start"] >= done["at"], out).otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["end"]).alias("at")
-        )
+    def part(row: Column, pieces: Column) -> Column:
+        span, tag = row["span"], F.concat(F.lit("<"), F.upper(row["span"]["kind"]), F.lit(">"))
+        before = F.concat(_cut(pieces, row["at"], span["start"]), tag)
+        return F.when(span.isNull(), _cut(pieces, row["at"], F.length(text))).when(span["start"] >= row["at"], before).otherwise("")
 
-    whole = lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text)))
-    masked = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, whole)
+    masked = _let(_pieces(text), lambda pieces: F.array_join(F.transform(rows, lambda row: part(row, pieces)), ""))
     return docs.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text))
 
 

@@ -59,6 +59,25 @@ def test_checks_and_context_add_spans(spark):
     assert found["wrong sum"] == texts["wrong sum"] and found["no word"] == texts["no word"]
 
 
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses and numbers, with letters outside the basic plane to shift places.
+    parts = [f"\U0001F600 user{i}@mail.example, call 555-010-{i:04d} or +1 555 010 {i:04d}" for i in range(700)]
+    text = " ".join(parts)
+    found = pii.find(spark.createDataFrame([(1, text)], "id int, text string"))
+    spans = found.first()["spans"]
+    assert [(s["start"], s["end"], s["kind"]) for s in spans if s["kind"] in PROVEN] == _proven(text)
+    local = [text[s["start"] : s["end"]] for s in spans if s["kind"] == "local_phone"]
+    assert local == [f"555-010-{i:04d}" for i in range(700)]
+    assert pii.mask(found).first()["text"] == " ".join(["\U0001F600 <EMAIL>, call <LOCAL_PHONE> or <PHONE>"] * 700)
+
+
+def test_overlapping_spans_are_masked_as_one(spark):
+    docs = spark.createDataFrame([(1, "see 10.0.0.1@mail.example now")], "id int, text string")
+    found = pii.find(docs)
+    assert [s["kind"] for s in found.first()["spans"]] == ["email", "ip"]
+    assert pii.mask(found).first()["text"] == "see <EMAIL> now"
+
+
 def test_personal_data_in_odd_rows(spark, odd_docs, no_docs):
     runs = spark.createDataFrame([(1, "1-" * 60_000), (2, "a" * 200_000 + "@"), (3, "1." * 60_000), (4, "+1" * 50_000)], "doc_id bigint, text string")
     assert pii.mask(pii.find(runs)).count() == 4

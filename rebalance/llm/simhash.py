@@ -7,7 +7,7 @@ form groups.
 
 The search for links is exact. Of ``distance + 1`` parts of the 64 bits, two
 linked fingerprints agree in one at least, so fingerprints are dealt out by the value
-of each part. The fingerprints of such a bucket are sorted by their rank in the Gray code, where
+of each part, and large buckets once more by parts of the other bits. The fingerprints of a bucket are sorted by their rank in the Gray code, where
 neighbours differ in few bits, and a tree is built over them: an upper node
 keeps the bits that all fingerprints below share. A search adds up the differences
 from the top and leaves out all groups that exceed the distance, and those that are
@@ -18,6 +18,7 @@ Similarity-Search Queries Over MapReduce, 2015).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, repeat
 
 import numpy as np
@@ -27,12 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebalance.llm.components import components
-from rebalance.llm.skew import HEAVY_SHARE, lookup, saved
+from rebalance.llm.skew import lookup, saved
 
 SEED = 42
 FANOUT = 8
 # Pairs of a fingerprint and a tree node looked at together.
 FRONTIER = 2_000_000
+# Fingerprints in a bucket before it is dealt out again, and how often that is done at most. After three deals the
+# fingerprints of a bucket agree in 31 of 64 bits, so most are linked, and linked groups are left out of a search.
+BUCKET, DEALS = 4096, 3
 
 
 def fingerprint(text: bytes | None, shingle: int = 4) -> int:
@@ -156,23 +160,46 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def links(prints: DataFrame, distance: int) -> DataFrame:
+def _deals(distance: int) -> list[list[list[int]]]:
+    """By deal and place, the masks that deal a fingerprint out. A place stands for the bits that earlier deals compared."""
+    agreed, deals = [0], []
+    for _ in range(DEALS):
+        deals.append([_parts(distance, ~bits & (1 << 64) - 1) for bits in agreed])
+        agreed = [bits | mask for bits, masks in zip(agreed, deals[-1]) for mask in masks]
+    return deals
+
+
+def _buckets(prints: DataFrame, distance: int, most: int) -> DataFrame:
+    """``node``, ``fingerprint`` and ``bucket``, so that two fingerprints at most ``distance`` bits apart share a bucket.
+
+    Buckets of over ``most`` fingerprints are dealt out again, by parts of the bits that they don't agree on.
+    """
+    rows, done = prints.select("node", "fingerprint", F.lit(0).alias("place"), F.lit(0).cast("bigint").alias("bucket")), []
+    for deal in _deals(distance):
+        masks = F.get(F.lit([[_signed(m) for m in masks] for masks in deal]), F.col("place"))
+        below = lambda mask, k: F.struct(
+            (F.col("place") * (distance + 1) + k).cast("int").alias("place"), F.xxhash64("bucket", k, F.col("fingerprint").bitwiseAND(mask)).alias("bucket")
+        )
+        dealt = rows.select("node", "fingerprint", F.inline(F.transform(masks, below)))
+        sizes = saved(dealt.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > most))
+        done.append(dealt)
+        if sizes.isEmpty():
+            break
+        sized = lookup(dealt, sizes.withColumn("large", F.lit(True)), "bucket", "n", "node")
+        done[-1] = sized.filter("large IS NULL").drop("large")
+        rows = saved(sized.filter("large").drop("large"))
+    else:
+        done.append(rows)
+    return reduce(DataFrame.unionByName, done).select("node", "fingerprint", "bucket")
+
+
+def links(prints: DataFrame, distance: int, most: int = BUCKET) -> DataFrame:
     """Links (a, b) that join all fingerprints at most ``distance`` bits apart.
 
     ``prints`` holds distinct fingerprints with a ``node`` number each. Not every close pair is
     listed, but each is connected.
     """
-    masks = _parts(distance)
-    deal = lambda masks: F.array(*(F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits")) for k, m in enumerate(masks)))
-    dealt = prints.select("node", "fingerprint", F.inline(deal(masks)))
-    # Buckets that hold a large share of all fingerprints are dealt out once more, by parts of their other bits.
-    total = prints.count()
-    heavy = dealt.groupBy("part", "bits").count().filter(F.col("count") > max(64, total * HEAVY_SHARE)).select("part", "bits", F.lit(True).alias("heavy"))
-    again = F.array(*(F.array(*(F.struct(F.lit(k).alias("sub"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("more")) for k, m in enumerate(_parts(distance, ~mask & (1 << 64) - 1)))) for mask in masks))
-    once = F.array(F.struct(F.lit(-1).alias("sub"), F.lit(0).cast("bigint").alias("more")))
-    rows = dealt.join(F.broadcast(heavy), ["part", "bits"], "left").select(
-        "node", "fingerprint", "part", "bits", F.inline(F.when(F.col("heavy"), again[F.col("part")]).otherwise(once))
-    ).select("node", "fingerprint", F.xxhash64("part", "bits", "sub", "more").alias("bucket"))
+    rows = saved(_buckets(prints, distance, most))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
@@ -188,7 +215,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"a": pa.array(node[linked]), "b": pa.array(node[label[linked]])})
 
     # About a quarter of a million rows of 24 bytes in a task.
-    tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), total * len(masks) // 250_000)
+    tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // 250_000)
     return rows.repartition(tasks, "bucket").mapInArrow(run, "a bigint, b bigint")
 
 

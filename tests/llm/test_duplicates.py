@@ -40,6 +40,19 @@ def test_links_join_all_close_fingerprints(seed):
     assert [list(found).index(x) for x in found] == [wanted.index(x) for x in wanted]
 
 
+@pytest.mark.parametrize("most", [5, 40, 4096])
+def test_large_buckets_are_dealt_out_without_losing_links(spark, most):
+    r = np.random.default_rng(most)
+    prints = r.integers(0, 2**63, 5, dtype=np.uint64)[r.integers(0, 5, 300)]
+    for _ in range(7):
+        prints = prints ^ np.where(r.random(300) < 0.7, np.uint64(1) << r.integers(0, 64, 300).astype(np.uint64), np.uint64(0))
+    prints = np.unique(prints)
+    rows = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints.view(np.int64))], "node bigint, fingerprint bigint")
+    wanted = _groups(len(prints), lambda i, j: int(prints[i] ^ prints[j]).bit_count() <= 4)
+    found = {x["node"]: x["component"] for x in components(simhash.links(rows, 4, most)).collect()}
+    assert [found.get(i, i) for i in range(len(prints))] == wanted and 5 < len(set(wanted)) < len(prints)
+
+
 def test_near_duplicates(spark, odd_docs, no_docs):
     random.seed(1)
     texts = []

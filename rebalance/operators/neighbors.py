@@ -226,7 +226,7 @@ def vector_knn(
     scale = F.lit(float(radius_scale))
     magnitude = F.lit(0.0)
     for axis in axes:
-        magnitude = magnitude + F.abs(F.col(VEC)[axis])
+        magnitude = magnitude + F.coalesce(F.abs(F.col(VEC)[axis]), F.lit(0.0))
     # Rounding slack, so that no point within the bound is lost to a last-bit difference.
     radius = r * scale * F.lit(1.0 + 1e-9) + magnitude * F.lit(1e-12) + F.lit(1e-300)
     cand = seeds.select(
@@ -244,7 +244,8 @@ def vector_knn(
         )
         cand = join_groups(cand, table, parent, n_groups * per_level**level, width=per_level)
         lo = sorted_position(F.col(name), x - F.col("_rad"), per_level)
-        hi = sorted_position(F.col(name), x + F.col("_rad"), per_level)
+        # A seed without a value on this axis can have neighbours in any bucket.
+        hi = F.when(x.isNull(), per_level - 1).otherwise(sorted_position(F.col(name), x + F.col("_rad"), per_level))
         cand = cand.withColumn(f"_c{level}", F.explode(F.sequence(lo, hi)))
         c = F.col(f"_c{level}")
         lower = F.when(c >= 1, F.try_element_at(F.col(name), c)).otherwise(-inf)
@@ -389,7 +390,8 @@ def knn_between(points: DataFrame, k: int, tile_rows: int = DEFAULT_TILE_ROWS, s
 
     ``points``: ``_g, _id, _copy, _v`` and ``_seed``; only rows that are not seeds are
     neighbours. Returns what :func:`knn` does. Like there, equal vectors of a kind are searched
-    once, and tiles too far from a seed are never compared with it.
+    once, and tiles too far from a seed are never compared with it. Vectors of seeds may hold nulls: distances are
+    then taken over the other values.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

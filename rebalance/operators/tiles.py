@@ -62,7 +62,8 @@ def local_topk(
     """Indices (seed row, candidate row) and distances of each seed's k nearest.
 
     Squared differences are added one feature at a time, left to right, which
-    is the same order, and so the same rounding, as a fold in SQL. Among equal
+    is the same order, and so the same rounding, as a fold in SQL. A seed's missing
+    values (NaN) add nothing. Among equal
     distances the smaller candidate key wins. Seeds are processed in blocks of
     about ``block_cells`` distances, computed in place to stay in cache.
     """
@@ -73,6 +74,7 @@ def local_topk(
     d = seeds.shape[1]
     seeds_t = np.ascontiguousarray(seeds.T)
     cands_t = np.ascontiguousarray(cands.T)
+    missing = np.isnan(seeds_t)
     kk = min(k, n_c)
     step = max(1, block_cells // n_c)
     out_r, out_c, out_d = [], [], []
@@ -82,9 +84,11 @@ def local_topk(
         diff = np.empty_like(dist)
         np.subtract(seeds_t[0, start:stop, None], cands_t[0][None, :], out=dist)
         np.multiply(dist, dist, out=dist)
+        dist[missing[0, start:stop]] = 0.0
         for j in range(1, d):
             np.subtract(seeds_t[j, start:stop, None], cands_t[j][None, :], out=diff)
             np.multiply(diff, diff, out=diff)
+            diff[missing[j, start:stop]] = 0.0
             np.add(dist, diff, out=dist)
         np.sqrt(dist, out=dist)
         if exclude_same_key:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from rebalance.functions.draws import uniform, uniform_int
 from rebalance.functions.text import normalize_label_text
-from rebalance.functions.vectors import all_finite, interpolate_array, scalar_vector
+from rebalance.functions.vectors import all_finite, interpolate_array, is_finite, scalar_vector
 from rebalance.operators import neighbors as nb
 from rebalance.operators.balance import class_balance as balance_of
 from rebalance.operators.balance import minority_flag, oversample_plan as plan_columns
+from rebalance.operators.drift import drift
 from rebalance.operators.prepare import (
     COPY,
     GROUP,
@@ -192,6 +193,12 @@ def class_balance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance_of(load(spark, tables_dir), _is_min(), by=["snapshot_date"]).drop("total")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's customers differ, feature by feature, from those of all earlier months."""
+    customers = load(spark, tables_dir).dropDuplicates([ID_COL])
+    return drift(customers, "snapshot_date", FEATURES)
+
+
 # -- neighbours -------------------------------------------------------------
 
 
@@ -267,6 +274,33 @@ def minority_overlap(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     )
 
 
+def fill_missing_features(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Every customer once, missing features filled from the k most similar customers that have all of them.
+
+    Similarity is Euclidean distance over the features that the customer has; the label plays no part. A filled value is the
+    mean over these neighbours. ``missing_features`` names what was filled. Without any complete customer, values stay null.
+    """
+    customers = load(spark, tables_dir).dropDuplicates([ID_COL])
+    number = lambda c: F.col(c).cast("double") + F.lit(0.0)
+    values = F.array(*(F.when(is_finite(number(c)), number(c)) for c in FEATURES))
+    missing = F.array_compact(F.array(*(F.when(~is_finite(number(c)), F.lit(c)) for c in FEATURES)))
+    rows = materialize(customers.select(ID_COL, LABEL, values.alias("_has"), missing.alias("missing_features")))
+    points = rows.select(
+        F.lit(0).cast("bigint").alias(GROUP), F.col(ID_COL).alias(ID), F.lit(0).alias(COPY), F.col("_has").alias(VEC), (F.size("missing_features") > 0).alias("_seed")
+    )
+    near = nb.knn_between(points, k, size=len(FEATURES)).select("s_id", "rank", F.col("n_id").alias(ID_COL))
+    found = near.join(rows.select(ID_COL, "_has"), ID_COL).groupBy("s_id").agg(F.sort_array(F.collect_list(F.struct("rank", "_has"))).alias("_near"))
+
+    def mean(j: int) -> F.Column:
+        given = F.transform("_near", lambda n: n["_has"][j])
+        total = F.aggregate(given, F.lit(0.0), lambda done, v: done + v)
+        # Rounding must not carry the mean of equal values past them.
+        return F.greatest(F.least(total / F.size(given), F.array_max(given)), F.array_min(given))
+
+    filled = rows.join(found.withColumnRenamed("s_id", ID_COL), ID_COL, "left")
+    return filled.select(ID_COL, LABEL, *(F.coalesce(F.col("_has")[j], mean(j)).alias(c) for j, c in enumerate(FEATURES)), "missing_features")
+
+
 def minority_twin_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature vectors held by two or more usable minority occurrences."""
     occ = _usable(spark, tables_dir).select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,7 @@ from rebalance.operators.prepare import TableSpec, bad_feature_names, usable_con
 from rebalance.plans.oversample import Options, Oversampler
 from rebalance.sources.csv import parse_lines, quarantine
 
+
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -46,27 +47,25 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lines_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    """Lines of delivered files as ``(file_name, line_no, line)``, one file at a time.
+    """Lines of delivered files with their ``file_name``, the ``file`` and the ``block`` of it that they were read from.
 
-    Each file is read whole, so its lines keep their positions; the file
-    source never reads a path it has seen before.
+    Large files are split over tasks. The file source never reads a path it has seen before.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .load(landing)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    )
-    parts = files.select("file_name", F.split("value", "\n").alias("_parts"))
-    exploded = parts.select(
-        "file_name", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("pos", "line")
-    )
-    # The empty piece after a file's final newline is not a line.
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return exploded.filter(~last_empty).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    lines = spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", max_files).load(landing)
+    meta = F.col("_metadata")
+    return lines.select(meta["file_name"].alias("file_name"), meta["file_path"].alias("file"), meta["file_block_start"].alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from lines read in file order, such as a batch of :func:`extract_lines_stream`.
+
+    A line's number is its place within its block, after the line counts of the file's earlier blocks.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file", "block").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
+    starts = blocks.select("file", "block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(starts, ["file", "block"]).select("file_name", (F.col("_place") + F.col("_shift")).cast("int").alias("line_no"), "line")
 
 
 def ingest_extracts(
@@ -78,16 +77,20 @@ def ingest_extracts(
     header: Sequence[str],
     integer_cols: Sequence[str] = (),
     once: bool = False,
+    max_files: int = 1,
 ) -> StreamingQuery:
-    """Parse arriving extract files into a typed table; wrong-width lines go to quarantine."""
+    """Parse arriving extract files into a typed table; wrong-width lines go to quarantine.
+
+    A batch takes up to ``max_files`` files.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(parse_lines(batch, header, integer_cols), table, batch_id)
-        _write_batch(quarantine(batch, header), quarantine_folder, batch_id)
-        batch.unpersist()
+        lines = numbered_lines(batch).persist()
+        _write_batch(parse_lines(lines, header, integer_cols), table, batch_id)
+        _write_batch(quarantine(lines, header), quarantine_folder, batch_id)
+        lines.unpersist()
 
-    stream = extract_lines_stream(spark, landing)
+    stream = extract_lines_stream(spark, landing, max_files)
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
@@ -196,6 +199,15 @@ def score_confusion_stream(
 # -- oversampling as snapshots arrive ------------------------------------------
 
 
+def period_rows(spark: SparkSession, rows_table: str, schema: T.StructType, period_col: str, periods: Sequence) -> DataFrame:
+    """All rows so far of some periods, from a folder partitioned by batch and period; only their files are read."""
+    wanted = F.col(period_col).isin([p for p in periods if p is not None])
+    if None in periods:
+        wanted = wanted | F.col(period_col).isNull()
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(stored).parquet(rows_table).filter(wanted).select(schema.names)
+
+
 def oversample_by_period_stream(
     spark: SparkSession,
     landing: str,
@@ -207,20 +219,23 @@ def oversample_by_period_stream(
     checkpoint: str,
     options: Options | None = None,
     once: bool = False,
+    max_files: int = 1,
 ) -> StreamingQuery:
     """Keep an oversampled copy of every period (e.g. snapshot month) current.
 
-    Each micro-batch appends its rows to ``rows_table`` (partitioned by
+    Each micro-batch of up to ``max_files`` files appends its rows to ``rows_table`` (partitioned by
     period), then oversamples only the periods it touched, from all their
     rows so far, and replaces those periods in ``output``. Late rows simply
-    refresh their period; other periods are not recomputed.
+    refresh their period; the files of other periods are not read.
     """
     opts = options or Options(on_invalid="skip", too_few="skip")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_table.rstrip('/')}/batch={batch_id}")
-        touched = batch.select(period_col).distinct()
-        current = read_batches(spark, rows_table).join(touched, period_col, "left_semi")
+        batch = batch.persist()
+        batch.write.mode("overwrite").partitionBy(period_col).parquet(f"{rows_table.rstrip('/')}/batch={batch_id}")
+        touched = [r[0] for r in batch.select(period_col).distinct().collect()]
+        batch.unpersist()
+        current = period_rows(spark, rows_table, schema, period_col, touched)
         result = Oversampler(current, spec, opts, group_cols=(period_col,)).result
         (
             result.write.mode("overwrite")
@@ -229,5 +244,5 @@ def oversample_by_period_stream(
             .parquet(output)
         )
 
-    rows = _rows_stream(spark, landing, schema)
+    rows = _rows_stream(spark, landing, schema, max_files)
     return _start(rows.writeStream.foreachBatch(handle), checkpoint, once)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,21 @@ def test_stream_lines_match_the_batch_parser(spark, scratch):
     assert sorted(jobs.read_batches(spark, bad).collect()) == sorted(quarantine(batch, HEADER).collect())
 
 
+def test_lines_keep_their_numbers_when_files_are_split(spark, scratch):
+    landing, table, bad, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "bad", "ckpt"))
+    for name, size in (("a.csv", 400), ("b.csv", 90)):
+        _write(landing, name, [",".join(HEADER), *(f"{i},{i}.5,{i % 2}" if i % 50 else "" for i in range(2, size))])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        jobs.ingest_extracts(spark, landing, table, bad, ckpt, HEADER, ("ID",), once=True, max_files=2).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = jobs.read_batches(spark, table).collect()
+    assert len(rows) == 398 - 7 + 88 - 1 and all(r["line_no"] == r["ID"] for r in rows)
+    assert sorted(r["line_no"] for r in jobs.read_batches(spark, bad).collect()) == [50, 50, 100, 150, 200, 250, 300, 350]
+
+
 def _rows(spark, start, n):
     data = [(start + i, float(i % 5), 1 if i % 4 == 0 else (None if i % 7 == 0 else 0)) for i in range(n)]
     return spark.createDataFrame(data, "id bigint, x double, IS_TARGET int")
@@ -125,3 +141,7 @@ def test_period_stream_refreshes_touched_periods(spark, scratch):
     # Each period: 30 rows, 2 minority, so 26 synthetic rows are added to each.
     assert per == {"2025-01": 56, "2025-02": 56}
     assert result.filter(F.col("id").isNull() & (F.col("IS_TARGET") != 1.0)).count() == 0
+    january = jobs.period_rows(spark, rows, df.schema, "period", ["2025-01"])
+    assert january.count() == 30 and january.schema == df.schema
+    plan = january._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*period#\d+ = 2025-01\)", plan)  # no other period's files are read

@@ -250,3 +250,13 @@ def test_toxicity_finds_unseen_misspellings(spark, odd_docs, no_docs):
     scores = toxicity.score(odd_docs, model).collect()
     assert len(scores) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in scores)
     assert toxicity.score(no_docs, toxicity.fit(no_docs, labels)).count() == 0
+
+
+def test_toxicity_trains_on_a_bounded_sample(spark):
+    texts = [f"one one two three four only{i}" for i in range(150)] + [" ".join(f"long{j}" for j in range(200)), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(151)] + [(3, 1), (4, None)], "doc_id int, toxic int")
+    found = toxicity.gather(toxicity.bags(docs, labels), most_pairs=500, most_words=3)
+    assert len(found.labels) == 100 and set(found.total) == {6}  # the long text alone has over a hundredth of the bound
+    assert found.known == [b"four", b"one", b"three"]  # equally common, so by name
+    assert sorted(zip(found.doc, found.word, found.times)) == [(d, w, 1 + (w == 1)) for d in range(100) for w in range(3)]

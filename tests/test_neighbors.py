@@ -210,3 +210,29 @@ def test_visited_tiles(spark):
     assert every["visited_pairs"] == every["all_pairs"] == every["tiles"] ** 2 and every["share"] == 1
     assert banded["all_pairs"] == every["all_pairs"] and banded["tiles"] <= banded["visited_pairs"] < 0.3 * banded["all_pairs"]
     assert tuple(nb.visited_tiles(df.limit(0), 3, size=2).first()) == (0, 0, 0, None)
+
+
+def _spread(spark, n, seed):
+    """Points at random in four dimensions, as rows and as a table; every fifth is a seed."""
+    rng = random.Random(seed)
+    rows = [(i, 0, [rng.random() for _ in range(4)]) for i in range(n)]
+    df = spark.createDataFrame([(0, *r, r[0] % 5 == 0) for r in rows], "_g bigint, _id bigint, _copy int, _v array<double>, _seed boolean")
+    return rows, df
+
+
+def test_a_tile_is_sent_once_to_all_seeds_that_visit_it(spark, monkeypatch):
+    sent, kernel = spark.sparkContext.accumulator(0), nb.cross_tile_kernel
+
+    def counted(k):
+        run = kernel(k)
+
+        def count(left, right):
+            sent.add(right.num_rows)
+            return run(left, right)
+
+        return count
+
+    monkeypatch.setattr(nb, "cross_tile_kernel", counted)
+    rows, df = _spread(spark, 400, 1)
+    assert _as_lists(nb.knn(df.drop("_seed"), 3, tile_rows=16)) == _brute(rows, 3)
+    assert 0 < sent.value <= 400  # one copy of each point, not one for each other tile

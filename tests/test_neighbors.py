@@ -236,3 +236,11 @@ def test_a_tile_is_sent_once_to_all_seeds_that_visit_it(spark, monkeypatch):
     rows, df = _spread(spark, 400, 1)
     assert _as_lists(nb.knn(df.drop("_seed"), 3, tile_rows=16)) == _brute(rows, 3)
     assert 0 < sent.value <= 400  # one copy of each point, not one for each other tile
+
+
+def test_seeds_in_several_lots_find_the_nearest_of_the_other_kind(spark, monkeypatch):
+    monkeypatch.setattr(nb, "SEED_ROWS", 7)
+    rows, df = _spread(spark, 400, 2)
+    others = [r for r in rows if r[0] % 5]
+    expected = {(i, c): sorted((euclid(v, w), j, d) for j, d, w in others)[:3] for i, c, v in rows if i % 5 == 0}
+    assert _as_lists(nb.knn_between(df, 3, tile_rows=16)) == expected

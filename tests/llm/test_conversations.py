@@ -30,7 +30,7 @@ def _trie(rows, forks):
     saves, leaves = Counter(), Counter()
     for node, members in nodes.items():
         for depth in range(len(node) + 1):
-            saves[node[:depth]] += (len(members) - 1) * len(node[-1][1])
+            saves[node[:depth]] += (len(members) - 1) * (len(node[-1][1]) if node else 0)  # the root has no text
             leaves[node[:depth]] += node not in children
     return sorted(
         (m[0], len(n), nodes[n[:-1]][0] if n else None, len(m), children[n], leaves[n], saves[n],

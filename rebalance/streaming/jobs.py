@@ -27,6 +27,11 @@ from rebalance.plans.oversample import Options, Oversampler
 from rebalance.sources.csv import parse_lines, quarantine
 
 
+# A micro-batch takes up to so many of the files that wait. Each batch has fixed costs, such as planning, its tasks and its
+# progress record, so that with few files in each a long queue would cost far more than its rows.
+MAX_FILES = 1000
+
+
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -46,7 +51,7 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 # -- extract files ----------------------------------------------------------
 
 
-def extract_lines_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def extract_lines_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES) -> DataFrame:
     """Lines of delivered files with their ``file_name``, the ``file`` and the ``block`` of it that they were read from.
 
     Large files are split over tasks. The file source never reads a path it has seen before.
@@ -77,7 +82,7 @@ def ingest_extracts(
     header: Sequence[str],
     integer_cols: Sequence[str] = (),
     once: bool = False,
-    max_files: int = 1,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Parse arriving extract files into a typed table; wrong-width lines go to quarantine.
 
@@ -97,7 +102,7 @@ def ingest_extracts(
 # -- customer rows ----------------------------------------------------------
 
 
-def _rows_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+def _rows_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int = MAX_FILES) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
@@ -109,9 +114,10 @@ def class_balance_stream(
     output: str,
     checkpoint: str,
     once: bool = False,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Running p and total over all rows so far; the output holds the latest totals."""
-    rows = _rows_stream(spark, landing, schema)
+    rows = _rows_stream(spark, landing, schema, max_files)
     totals = rows.agg(
         F.count_if(minority_flag(F.col(label_col))).alias("p"), F.count(F.lit(1)).alias("total")
     )
@@ -138,9 +144,10 @@ def quarantine_minority_stream(
     table: str,
     checkpoint: str,
     once: bool = False,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Append each arriving minority row with a missing or non-finite feature to ``table``."""
-    rows = _rows_stream(spark, landing, schema)
+    rows = _rows_stream(spark, landing, schema, max_files)
     cast = rows.select(
         F.col(spec.id_col),
         F.col(spec.label_col).cast("double").alias(spec.label_col),
@@ -177,6 +184,7 @@ def score_confusion_stream(
     checkpoint: str,
     threshold: float = 0.5,
     once: bool = False,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Confusion counts per group over arriving scores; a repeated row counts once.
 
@@ -185,7 +193,7 @@ def score_confusion_stream(
     ``spark.sql.streaming.stateStore.providerClass``). Labels come from the
     fixed ``labels`` table (``keys[0]`` and ``label``).
     """
-    rows = _rows_stream(spark, landing, schema).filter(F.col("score").isNotNull())
+    rows = _rows_stream(spark, landing, schema, max_files).filter(F.col("score").isNotNull())
     unique = rows.dropDuplicates(list(keys))
     scored = unique.join(labels, keys[0])
     counts = confusion(scored, by, threshold)
@@ -219,7 +227,7 @@ def oversample_by_period_stream(
     checkpoint: str,
     options: Options | None = None,
     once: bool = False,
-    max_files: int = 1,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Keep an oversampled copy of every period (e.g. snapshot month) current.
 

@@ -145,3 +145,27 @@ def test_period_stream_refreshes_touched_periods(spark, scratch):
     assert january.count() == 30 and january.schema == df.schema
     plan = january._jdf.queryExecution().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*period#\d+ = 2025-01\)", plan)  # no other period's files are read
+
+
+def test_files_that_wait_share_a_batch(spark, scratch):
+    landing, lines = os.path.join(scratch, "landing"), os.path.join(scratch, "lines")
+    df = _rows(spark, 0, 40).withColumn("period", F.lit("2025-01"))
+    df.repartition(5).write.parquet(landing)
+    for i in range(5):
+        _write(lines, f"{i}.csv", [",".join(HEADER), f"{i},1,0"])
+    spec = TableSpec("IS_TARGET", 1.0, ("x",), None, "id")
+    scores = spark.createDataFrame([(i, "m", 0.5) for i in range(10)], "id bigint, m string, score double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "id bigint, label int")
+    scores.repartition(5).write.parquet(os.path.join(scratch, "scores"))
+    to = lambda name: os.path.join(scratch, name)
+    queries = [
+        jobs.ingest_extracts(spark, lines, to("t"), to("q"), to("c1"), HEADER, ("ID",), once=True),
+        jobs.class_balance_stream(spark, landing, df.schema, "IS_TARGET", to("b"), to("c2"), once=True),
+        jobs.quarantine_minority_stream(spark, landing, df.schema, spec, to("m"), to("c3"), once=True),
+        jobs.score_confusion_stream(spark, to("scores"), scores.schema, labels, ["id", "m"], ["m"], to("s"), to("c4"), once=True),
+        jobs.oversample_by_period_stream(spark, landing, df.schema, spec, "period", to("r"), to("o"), to("c5"), once=True),
+    ]
+    for query in queries:
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert jobs.read_batches(spark, to("t")).count() == 5

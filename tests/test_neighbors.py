@@ -244,3 +244,18 @@ def test_seeds_in_several_lots_find_the_nearest_of_the_other_kind(spark, monkeyp
     others = [r for r in rows if r[0] % 5]
     expected = {(i, c): sorted((euclid(v, w), j, d) for j, d, w in others)[:3] for i, c, v in rows if i % 5 == 0}
     assert _as_lists(nb.knn_between(df, 3, tile_rows=16)) == expected
+
+
+def test_cells_cut_every_coordinate_that_matters(spark):
+    # Five long-tailed coordinates of one scale: cuts along a few of them would leave most tiles near each point.
+    rng = np.random.default_rng(6)
+    rows = [(0, i, 0, [float(x) for x in v]) for i, v in enumerate(np.exp(rng.normal(4, 1, size=(8000, 5))))]
+    df = spark.createDataFrame(rows, "_g bigint, _id bigint, _copy int, _v array<double>")
+    assert nb.visited_tiles(df, 3, tile_rows=64, size=5).first()["share"] < 0.4
+
+
+def test_keys_of_equal_vectors_and_ids_stay_the_smallest(spark):
+    rows = [(0, i, c, [float(i % 2)]) for i in (-3, -2, 5, 6) for c in (2, 0, 1)]
+    df = spark.createDataFrame(rows, "_g bigint, _id bigint, _copy int, _v array<double>")
+    keys = df.groupBy("_v").agg(*nb._smallest_key()).collect()
+    assert {(r["_v"][0], r["_id"], r["_copy"]) for r in keys} == {(0.0, -2, 0), (1.0, -3, 0)}

@@ -195,7 +195,8 @@ def score_confusion_stream(
     """
     rows = _rows_stream(spark, landing, schema, max_files).filter(F.col("score").isNotNull())
     unique = rows.dropDuplicates(list(keys))
-    scored = unique.join(labels, keys[0])
+    # Labels grow with the customers, so they are never gathered to be broadcast.
+    scored = unique.join(labels.hint("merge"), keys[0])
     counts = confusion(scored, by, threshold)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -169,3 +169,17 @@ def test_files_that_wait_share_a_batch(spark, scratch):
         query.awaitTermination()
         assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
     assert jobs.read_batches(spark, to("t")).count() == 5
+
+
+def test_labels_of_scores_are_not_broadcast(spark, scratch):
+    scores = spark.createDataFrame([(1, "a", 1, 0.9), (2, "a", 1, 0.2), (2, "a", 1, 0.2)], "cust_no bigint, model_name string, sample_no int, score double")
+    scores.write.parquet(f"{scratch}/landing")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "cust_no bigint, label int")
+    keys = ["cust_no", "model_name", "sample_no"]
+    query = jobs.score_confusion_stream(
+        spark, f"{scratch}/landing", scores.schema, labels, keys, keys[1:], f"{scratch}/out", f"{scratch}/checkpoint", once=True
+    )
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [(r["tp"], r["tn"]) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(1, 1)]

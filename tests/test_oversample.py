@@ -217,3 +217,13 @@ def test_report_counts(spark):
         "minority_rows": 4, "usable_rows": 4, "seed_rows": 4,
         "synthetic_rows": 46, "output_rows": 100, "minority_after": 50,
     }
+
+
+@pytest.mark.parametrize("neighbor", ["per_seed", "per_row"])
+def test_synthetic_rows_are_never_shuffled(spark, neighbor):
+    df = points(spark, [(float(i), float(i * i % 7)) for i in range(9)], [(0.0, 0.0)] * 60)
+    run = Oversampler(df, TableSpec("IS_TARGET", 1.0, ("x", "y"), None, "id"), Options(neighbor=neighbor))
+    plan = run.points._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate explode(sequence")]  # what happens to the rows once there is one for each round
+    assert "Join" not in above and "Aggregate" not in above and "Repartition" not in above
+    assert run.points.count() == 51

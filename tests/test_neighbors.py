@@ -191,6 +191,12 @@ def test_pairwise_is_symmetric_and_complete(spark):
     assert all((a, b) in pairs for a, b in itertools.permutations(range(9), 2))
 
 
+def test_all_pairs_send_a_point_a_bounded_number_of_times(spark):
+    occ = _occ(spark, points(spark, [(float(i), 0.0) for i in range(100)], []))
+    for side in nb._pair_sides(occ, tile_rows=2):
+        assert side.count() == 100 * nb.PAIR_TILES
+
+
 @pytest.mark.parametrize("tile_rows", [10_000, 8])
 def test_neighbours_of_the_other_kind(spark, tile_rows):
     r = random.Random(4)

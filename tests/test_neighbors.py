@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import IRIS_MINORITY, euclid, points
 from rebalance.operators import neighbors as nb
 from rebalance.operators.prepare import TableSpec, occurrences, prepare, usable_condition
-from rebalance.operators.tiles import local_topk
+from rebalance.operators.tiles import _Screen, local_topk
 
 XY = TableSpec("IS_TARGET", 1.0, ("x", "y"), None, "id")
 
@@ -182,6 +182,20 @@ def test_kernel_sums_in_feature_order():
     assert d[1] == np.sqrt(expect)
 
 
+def test_screen_keeps_the_nearest_and_little_else():
+    r = np.random.default_rng(3)
+    points = r.normal(size=(300, 12)) * 10.0 ** r.integers(-3, 6, size=12)
+    screen = _Screen(points, points)
+    assert screen.usable
+    rows, cols = screen.near(slice(0, 300), 3, np.eye(300, dtype=bool))
+    exact = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(exact, np.inf)
+    kept = set(zip(rows.tolist(), cols.tolist()))
+    assert all((i, int(j)) in kept for i in range(300) for j in np.argsort(exact[i])[:3])
+    assert len(kept) < 4 * 300
+    assert not _Screen(np.array([[np.nan]]), points[:, :1]).usable
+
+
 def test_pairwise_is_symmetric_and_complete(spark):
     df = points(spark, [(float(i), float(i * i % 7)) for i in range(9)], [(0.0, 0.0)] * 40)
     pairs = {(r["s_id"], r["n_id"]): r["_dist"] for r in nb.pairwise_distance(_occ(spark, df), tile_rows=2).collect()}

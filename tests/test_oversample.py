@@ -227,3 +227,10 @@ def test_synthetic_rows_are_never_shuffled(spark, neighbor):
     above = plan[: plan.index("Generate explode(sequence")]  # what happens to the rows once there is one for each round
     assert "Join" not in above and "Aggregate" not in above and "Repartition" not in above
     assert run.points.count() == 51
+
+
+def test_many_tasks_make_the_rows_of_a_few_seeds(spark, monkeypatch):
+    monkeypatch.setattr("rebalance.plans.oversample.ROWS_PER_TASK", 100)
+    run = Oversampler(points(spark, [(i * 1.5, i % 7 * 1.0) for i in range(40)], [(0.0, 0.0)] * 1240), TableSpec(id_col="id"))
+    tasks = run.points.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1200 and len(tasks) > 6
